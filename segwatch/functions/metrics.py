@@ -52,7 +52,8 @@ def r2(y: list[Column], p: list[Column]) -> Column:
     ybar = _sum(y) / float(len(y))
     sse = _sum([x * x for x in e])
     sst = _sum([(a - ybar) * (a - ybar) for a in y])
-    return F.when(sst != 0, 1.0 - sse / sst).when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    score = F.when(sst != 0, 1.0 - sse / sst).when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(sse.isNotNull() & sst.isNotNull(), score)
 
 
 def mape(y: list[Column], p: list[Column], eps: float = MAPE_EPSILON) -> Column:

@@ -62,8 +62,23 @@ def pair_cells(joined: DataFrame, kept: list[tuple[int, str, str]]) -> DataFrame
     ).select("order_id", "pair_id", "val_1", "val_2", "day", "price", "risk")
 
 
+def _partial_aggs():
+    return [
+        F.count(F.lit(1)).alias("count_tot"),
+        F.count("price").alias("n_price"),
+        F.sum("price").alias("price_sum"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+        (F.coalesce(F.var_pop("price"), F.lit(0.0)) * F.count("price")).alias("price_m2"),
+        F.count("risk").alias("n_risk"),
+        F.sum("risk").alias("risk_sum"),
+        F.sum("_neg").alias("neg_sum"),
+        F.sum("_pos").alias("pos_sum"),
+    ]
+
+
 def cell_partials(cells: DataFrame, key: tuple[str, ...] = CELL_DAY_KEY) -> DataFrame:
-    """Decomposable partial measures per cell (and day).
+    """Decomposable partial measures per cell (and day), from explicit pair-cell rows.
 
     ``price_m2`` is the sum of squared deviations from the cell mean; merging
     uses Chan's formula, which stays accurate where a sum of squares would not.
@@ -72,18 +87,61 @@ def cell_partials(cells: DataFrame, key: tuple[str, ...] = CELL_DAY_KEY) -> Data
     return (
         cells.select(*key, "price", "risk", neg.alias("_neg"), pos.alias("_pos"))
         .groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("count_tot"),
-            F.count("price").alias("n_price"),
-            F.sum("price").alias("price_sum"),
-            F.min("price").alias("price_min"),
-            F.max("price").alias("price_max"),
-            (F.coalesce(F.var_pop("price"), F.lit(0.0)) * F.count("price")).alias("price_m2"),
-            F.count("risk").alias("n_risk"),
-            F.sum("risk").alias("risk_sum"),
-            F.sum("_neg").alias("neg_sum"),
-            F.sum("_pos").alias("pos_sum"),
-        )
+        .agg(*_partial_aggs())
+    )
+
+
+def pair_day_partials(
+    joined: DataFrame, kept: list[tuple[int, str, str]], with_day: bool = True
+) -> DataFrame:
+    """Partial measures of every kept pair cell (and day) in one grouping-sets aggregate.
+
+    Equivalent to :func:`cell_partials` over :func:`pair_cells`, without
+    materialising the (rows x pairs) cell rows: Spark expands each row once
+    per kept pair inside the aggregate and combines map-side, so what is
+    shuffled is at most one partial row per cell and day per task.
+    """
+    from segwatch.operators.pairs import grouping_id_of, pick_by_set
+
+    if not kept:
+        empty = joined.select(
+            F.lit(None).cast("int").alias("pair_id"),
+            F.lit(None).cast("string").alias("val_1"),
+            F.lit(None).cast("string").alias("val_2"),
+            *(["day"] if with_day else []),
+            F.col("total_price_ttc").alias("price"),
+            "risk",
+        ).where(F.lit(False))
+        return cell_partials(empty, CELL_DAY_KEY if with_day else CELL_KEY)
+    used: list[str] = []
+    for _, a, b in kept:
+        for c in (a, b):
+            if c not in used:
+                used.append(c)
+    extra = ["day"] if with_day else []
+    group_cols = used + extra
+    sets = [[a, b, *extra] for _, a, b in kept]
+    gids = {grouping_id_of(st, group_cols): pid for st, (pid, _, _) in zip(sets, kept)}
+    neg, pos = signed_parts("risk")
+    src = joined.select(
+        *[F.col(c).cast("string").alias(c) for c in used],
+        *extra,
+        F.col("total_price_ttc").alias("price"),
+        "risk",
+        neg.alias("_neg"),
+        pos.alias("_pos"),
+    )
+    agg = src.groupingSets(sets, *group_cols).agg(*_partial_aggs(), F.grouping_id().alias("_gid"))
+    by_gid = {g: pid for g, pid in gids.items()}
+    a_of = {g: F.col(a) for (g, pid), (_, a, _) in zip(by_gid.items(), kept)}
+    b_of = {g: F.col(b) for (g, pid), (_, _, b) in zip(by_gid.items(), kept)}
+    measures = [c for c in agg.columns if c not in group_cols and c != "_gid"]
+    return agg.select(
+        pick_by_set("_gid", {g: F.lit(pid) for g, pid in by_gid.items()}).cast("int").alias("pair_id"),
+        pick_by_set("_gid", a_of).alias("val_1"),
+        pick_by_set("_gid", b_of).alias("val_2"),
+        *extra,
+        *measures,
     )
 
 

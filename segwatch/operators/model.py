@@ -160,6 +160,18 @@ def _shard_trainer(bc, epochs, batch_size, lr, seed_base, lag, channels):
     return run
 
 
+_SHARD_ARROW = pa.schema(
+    [
+        ("shard", pa.int32()),
+        ("n", pa.int64()),
+        ("step", pa.int64()),
+        ("loss", pa.float64()),
+        ("name", pa.string()),
+        ("values", pa.list_(pa.float64())),
+    ]
+)
+
+
 def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) -> DataFrame:
     """Hash the windows into ``n_shards`` partitions, one shard per partition."""
     shard = F.pmod(F.xxhash64(*order), F.lit(n_shards)).cast("int")
@@ -215,7 +227,10 @@ def fit_sequence_model(
             seed * 1_000_003 + r * 7919, lag, channels,
         )
         parts = sharded.mapInArrow(
-            lambda it, run=run: (pa.RecordBatch.from_pandas(df, preserve_index=False) for df in run(it)),
+            lambda it, run=run: (
+                pa.RecordBatch.from_pandas(df, schema=_SHARD_ARROW, preserve_index=False)
+                for df in run(it)
+            ),
             out_schema,
         ).collect()
         bc.unpersist()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segwatch.session import literal_frame
 from segwatch.settings import CARDINALITY_LIMIT, DIMENSIONS
 
 PAIR_SCHEMA = T.StructType(
@@ -33,7 +34,7 @@ def candidate_pairs(dims: tuple[str, ...] = DIMENSIONS) -> list[tuple[str, str]]
 def pair_table(spark: SparkSession, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """The candidate pairs as a small table ``(pair_idx, col_1, col_2)``."""
     rows = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
-    return spark.createDataFrame(rows, PAIR_SCHEMA)
+    return literal_frame(spark, rows, PAIR_SCHEMA)
 
 
 def _pair_tuples(facts: DataFrame, pairs: list[tuple[int, str, str]], extra: list = ()) -> DataFrame:
@@ -48,18 +49,39 @@ def _pair_tuples(facts: DataFrame, pairs: list[tuple[int, str, str]], extra: lis
     return facts.select(*extra, F.inline(F.array(*structs)))
 
 
+def grouping_id_of(grouped: list[str] | tuple[str, ...], cols: list[str] | tuple[str, ...]) -> int:
+    """Spark's grouping id of a grouping set: one bit per column, set when the column is not grouped.
+
+    The first column of ``cols`` is the most significant bit.
+    """
+    n = len(cols)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in grouped)
+
+
+def pick_by_set(gid: str, choices: dict[int, F.Column]) -> F.Column:
+    """The expression chosen by the grouping id of each row."""
+    expr = None
+    for g, value in choices.items():
+        expr = F.when(F.col(gid) == g, value) if expr is None else expr.when(F.col(gid) == g, value)
+    return expr
+
+
 def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """Distinct (value, value) combinations of every candidate pair, NULL counting as a value.
 
-    Output ``(col_1, col_2, cardinality)``: one row per candidate pair, also
-    when the table is empty (cardinality 0).
+    One grouping-sets aggregate (one set per pair) over a single scan: Spark
+    expands each row once per set and pre-aggregates map-side, so the number
+    of scans does not grow with the number of pairs.  Output
+    ``(col_1, col_2, cardinality, pair_idx)``: one row per candidate pair,
+    also when the table is empty (cardinality 0).
     """
-    pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
-    counts = (
-        _pair_tuples(facts, pairs)
-        .distinct()
-        .groupBy(F.col("pair_id").alias("pair_idx"))
-        .agg(F.count(F.lit(1)).alias("cardinality"))
+    pairs = candidate_pairs(dims)
+    sets = [[a, b] for a, b in pairs]
+    gid_to_idx = {grouping_id_of(st, dims): i for i, st in enumerate(sets)}
+    combos = facts.select(*dims).groupingSets(sets, *dims).agg(F.grouping_id().alias("_gid"))
+    counts = combos.groupBy("_gid").agg(F.count(F.lit(1)).alias("cardinality")).select(
+        pick_by_set("_gid", {g: F.lit(i) for g, i in gid_to_idx.items()}).alias("pair_idx"),
+        "cardinality",
     )
     spark = facts.sparkSession
     return (
@@ -99,8 +121,10 @@ def filter_pairs(ranked: DataFrame, limit: int = CARDINALITY_LIMIT) -> DataFrame
 def retained_dimensions(kept: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """One row per dimension: its position, whether a kept pair uses it, and how many do."""
     spark = kept.sparkSession
-    dim_table = spark.createDataFrame(
-        [(d, i + 1) for i, d in enumerate(dims)], "dimension string, position int"
+    dim_table = literal_frame(
+        spark,
+        [(d, i + 1) for i, d in enumerate(dims)],
+        T.StructType([T.StructField("dimension", T.StringType()), T.StructField("position", T.IntegerType())]),
     )
     uses = (
         kept.select(F.explode(F.array("col_1", "col_2")).alias("dimension"))
@@ -124,31 +148,37 @@ def approx_pair_cardinality(
     limit: int = CARDINALITY_LIMIT,
     rsd: float = 0.01,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of every pair's cardinality in one pass, no shuffle of rows.
-
-    Each task keeps one sketch per pair (a few kilobytes each), so the cost
-    is one scan whatever the cardinality.  A (NULL, NULL) combination is a
-    non-NULL struct and therefore counted as a value.  With ``rsd`` 0.01 the
-    standard error is 1%, and small cardinalities are counted almost exactly.
+    """HyperLogLog++ estimate of every pair's cardinality in one pass.
+
+    Each row emits one 64-bit hash per candidate pair; each task keeps one
+    sketch per pair (a few kilobytes each), so only 45 sketches per task are
+    shuffled, whatever the number of rows or the cardinality.  The NULL
+    flags enter the hash, so NULL counts as a value of its own and
+    (a, NULL) differs from (NULL, a).  With ``rsd`` 0.01 the standard error
+    is 1%, and small cardinalities are counted almost exactly.
     """
     pairs = candidate_pairs(dims)
-    aggs = [
-        F.approx_count_distinct(F.struct(F.col(a), F.col(b)), rsd).alias(f"c{i}")
+    structs = [
+        F.struct(
+            F.lit(i).cast("int").alias("pair_idx"),
+            F.xxhash64(F.col(a).isNull(), F.col(a), F.col(b).isNull(), F.col(b)).alias("h"),
+        )
         for i, (a, b) in enumerate(pairs)
     ]
-    wide = facts.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_1"),
-                F.lit(b).alias("col_2"),
-                F.col(f"c{i}").cast("double").alias("approx_cardinality"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
+    est = (
+        facts.select(F.inline(F.array(*structs)))
+        .groupBy("pair_idx")
+        .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_cardinality"))
     )
-    return wide.select(F.inline(rows)).withColumn(
-        "kept_estimate", F.col("approx_cardinality") < F.lit(float(limit))
+    return (
+        pair_table(facts.sparkSession, dims)
+        .join(F.broadcast(est), "pair_idx", "left")
+        .select(
+            "col_1",
+            "col_2",
+            F.coalesce(F.col("approx_cardinality"), F.lit(0.0)).alias("approx_cardinality"),
+        )
+        .withColumn("kept_estimate", F.col("approx_cardinality") < F.lit(float(limit)))
     )
 
 

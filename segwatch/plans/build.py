@@ -13,13 +13,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segwatch.operators import cells as C
 from segwatch.operators import pairs as P
 from segwatch.operators import panel as PN
 from segwatch.operators import series as S
 from segwatch.operators.dimensions import derive_dimensions
-from segwatch.session import tune_for_jobs
+from segwatch.session import literal_frame, spread_scan, tune_for_jobs
 from segwatch.settings import (
     CARDINALITY_LIMIT,
     DIMENSIONS,
@@ -69,7 +70,7 @@ class PanelBuild:
     # -- dimensions and pairs -------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return derive_dimensions(self.orders)
+        return derive_dimensions(spread_scan(self.orders))
 
     @cached_property
     def pair_cardinality(self) -> DataFrame:
@@ -86,10 +87,17 @@ class PanelBuild:
 
     @cached_property
     def pairs_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            self.pair_rows,
-            "pair_id int, col_1 string, col_2 string, cardinality bigint, kept boolean",
+        schema = T.StructType(
+            [
+                T.StructField("pair_id", T.IntegerType()),
+                T.StructField("col_1", T.StringType()),
+                T.StructField("col_2", T.StringType()),
+                T.StructField("cardinality", T.LongType()),
+                T.StructField("kept", T.BooleanType()),
+            ]
         )
+        rows = [tuple(r[f.name] for f in schema.fields) for r in self.pair_rows]
+        return literal_frame(self.spark, rows, schema)
 
     @cached_property
     def kept(self) -> list[tuple[int, str, str]]:
@@ -117,7 +125,7 @@ class PanelBuild:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return C.cell_partials(self.cells)
+        return C.pair_day_partials(self.joined, self.kept)
 
     def use_partials(self, frame: DataFrame) -> None:
         """Replace the daily partials with a stored or checkpointed copy."""

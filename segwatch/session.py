@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -55,3 +57,28 @@ def tune_for_jobs(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, built on the JVM (no Python worker is involved)."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def spread_scan(frame: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are cores.
+
+    A large table arrives in many splits and is returned unchanged.  A table
+    stored as one unsplittable file (one Parquet row group) would otherwise
+    run every following row-wise step in a single task.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
