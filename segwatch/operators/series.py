@@ -116,8 +116,20 @@ def coverage_histogram(coverage: DataFrame, bins: int = HISTOGRAM_BINS) -> DataF
     elif lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
+
+    def edge(b):
+        return F.lit(lo) + (b - 1) * F.lit(width)
+
+    # First guess from the width, then moved so that lo_b <= x < lo_(b+1)
+    # holds for the very edges that are reported.
+    guess = F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1
+    exact = (
+        F.when(F.col("x") < edge(guess), guess - 1)
+        .when(F.col("x") >= edge(guess + 1), guess + 1)
+        .otherwise(guess)
+    )
     counts = (
-        x.select(F.least(F.width_bucket("x", F.lit(lo), F.lit(hi), F.lit(bins)), F.lit(bins)).alias("bin"))
+        x.select(F.least(F.greatest(exact, F.lit(1)), F.lit(bins)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )

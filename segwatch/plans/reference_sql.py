@@ -228,7 +228,9 @@ COVERAGE_HISTOGRAM_SQL = _with(
     "ext AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo, "
     "CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x), "
     "bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 101)), "
-    "hits AS (SELECT least(CAST(floor((v - lo) / (hi - lo) * 100) AS INTEGER) + 1, 100) AS bin FROM x, ext)",
+    "g AS (SELECT v, lo, (hi - lo) / 100 AS w, CAST(floor((v - lo) / ((hi - lo) / 100)) AS INTEGER) + 1 AS b FROM x, ext), "
+    "hits AS (SELECT least(greatest(CASE WHEN v < lo + (b - 1) * w THEN b - 1 WHEN v >= lo + b * w THEN b + 1 "
+    "ELSE b END, 1), 100) AS bin FROM g)",
     "SELECT b.bin, e.lo + (b.bin - 1) * (e.hi - e.lo) / 100 AS lo, e.lo + b.bin * (e.hi - e.lo) / 100 AS hi, "
     "CAST(count(h.bin) AS BIGINT) AS n FROM bins b CROSS JOIN ext e LEFT JOIN hits h ON h.bin = b.bin "
     "GROUP BY b.bin, e.lo, e.hi",
