@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwatch.functions.text import signed_parts
-from segwatch.operators.pairs import _pair_tuples
+from segwatch.operators.pairs import explode_pairs
 
 CELL_KEY = ("pair_id", "val_1", "val_2")
 CELL_DAY_KEY = ("pair_id", "val_1", "val_2", "day")
@@ -50,15 +50,10 @@ def join_risk(orders: DataFrame, risk: DataFrame, account: str = "idnt_comp_fact
 
 def pair_cells(joined: DataFrame, kept: list[tuple[int, str, str]]) -> DataFrame:
     """One row per joined row and kept pair: ``(order_id, pair_id, val_1, val_2, day, price, risk)``."""
-    return _pair_tuples(
+    return explode_pairs(
         joined,
         kept,
-        extra=[
-            "order_id",
-            "day",
-            F.col("total_price_ttc").alias("price"),
-            F.col("risk"),
-        ],
+        ["order_id", "day", F.col("total_price_ttc").alias("price"), F.col("risk")],
     ).select("order_id", "pair_id", "val_1", "val_2", "day", "price", "risk")
 
 
@@ -94,55 +89,23 @@ def cell_partials(cells: DataFrame, key: tuple[str, ...] = CELL_DAY_KEY) -> Data
 def pair_day_partials(
     joined: DataFrame, kept: list[tuple[int, str, str]], with_day: bool = True
 ) -> DataFrame:
-    """Partial measures of every kept pair cell (and day) in one grouping-sets aggregate.
+    """Partial measures of every kept pair cell (and day) from risk-joined order rows.
 
-    Equivalent to :func:`cell_partials` over :func:`pair_cells`, without
-    materialising the (rows x pairs) cell rows: Spark expands each row once
-    per kept pair inside the aggregate and combines map-side, so what is
-    shuffled is at most one partial row per cell and day per task.
+    Each row is expanded once per kept pair inside the aggregation stage and
+    combined map-side, so what is shuffled is at most one partial row per
+    cell and day per task.
     """
-    from segwatch.operators.pairs import grouping_id_of, pick_by_set
-
+    key = CELL_DAY_KEY if with_day else CELL_KEY
+    carry = (["day"] if with_day else []) + [F.col("total_price_ttc").alias("price"), "risk"]
     if not kept:
         empty = joined.select(
             F.lit(None).cast("int").alias("pair_id"),
             F.lit(None).cast("string").alias("val_1"),
             F.lit(None).cast("string").alias("val_2"),
-            *(["day"] if with_day else []),
-            F.col("total_price_ttc").alias("price"),
-            "risk",
+            *carry,
         ).where(F.lit(False))
-        return cell_partials(empty, CELL_DAY_KEY if with_day else CELL_KEY)
-    used: list[str] = []
-    for _, a, b in kept:
-        for c in (a, b):
-            if c not in used:
-                used.append(c)
-    extra = ["day"] if with_day else []
-    group_cols = used + extra
-    sets = [[a, b, *extra] for _, a, b in kept]
-    gids = {grouping_id_of(st, group_cols): pid for st, (pid, _, _) in zip(sets, kept)}
-    neg, pos = signed_parts("risk")
-    src = joined.select(
-        *[F.col(c).cast("string").alias(c) for c in used],
-        *extra,
-        F.col("total_price_ttc").alias("price"),
-        "risk",
-        neg.alias("_neg"),
-        pos.alias("_pos"),
-    )
-    agg = src.groupingSets(sets, *group_cols).agg(*_partial_aggs(), F.grouping_id().alias("_gid"))
-    by_gid = {g: pid for g, pid in gids.items()}
-    a_of = {g: F.col(a) for (g, pid), (_, a, _) in zip(by_gid.items(), kept)}
-    b_of = {g: F.col(b) for (g, pid), (_, _, b) in zip(by_gid.items(), kept)}
-    measures = [c for c in agg.columns if c not in group_cols and c != "_gid"]
-    return agg.select(
-        pick_by_set("_gid", {g: F.lit(pid) for g, pid in by_gid.items()}).cast("int").alias("pair_id"),
-        pick_by_set("_gid", a_of).alias("val_1"),
-        pick_by_set("_gid", b_of).alias("val_2"),
-        *extra,
-        *measures,
-    )
+        return cell_partials(empty, key)
+    return cell_partials(explode_pairs(joined, kept, carry), key)
 
 
 def merge_partials(partials: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFrame:

@@ -37,51 +37,48 @@ def pair_table(spark: SparkSession, dims: tuple[str, ...] = DIMENSIONS) -> DataF
     return literal_frame(spark, rows, PAIR_SCHEMA)
 
 
-def _pair_tuples(facts: DataFrame, pairs: list[tuple[int, str, str]], extra: list = ()) -> DataFrame:
-    structs = [
-        F.struct(
-            F.lit(idx).cast("int").alias("pair_id"),
-            F.col(a).cast("string").alias("val_1"),
-            F.col(b).cast("string").alias("val_2"),
-        )
-        for idx, a, b in pairs
-    ]
-    return facts.select(*extra, F.inline(F.array(*structs)))
-
+def explode_pairs(frame: DataFrame, pairs: list[tuple[int, str, str]], carry: list) -> DataFrame:
+    """One row per input row and pair: ``carry``, ``pair_id``, ``val_1``, ``val_2``.
 
-def grouping_id_of(grouped: list[str] | tuple[str, ...], cols: list[str] | tuple[str, ...]) -> int:
-    """Spark's grouping id of a grouping set: one bit per column, set when the column is not grouped.
-
-    The first column of ``cols`` is the most significant bit.
+    The row's dimension values are gathered into one array and only the pair
+    index is exploded; each value is then picked by position.  The
+    expressions stay small whatever the number of pairs, so whole-stage
+    code generation keeps the step compiled.
     """
-    n = len(cols)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in grouped)
-
-
-def pick_by_set(gid: str, choices: dict[int, F.Column]) -> F.Column:
-    """The expression chosen by the grouping id of each row."""
-    expr = None
-    for g, value in choices.items():
-        expr = F.when(F.col(gid) == g, value) if expr is None else expr.when(F.col(gid) == g, value)
-    return expr
+    used: list[str] = []
+    for _, a, b in pairs:
+        for c in (a, b):
+            if c not in used:
+                used.append(c)
+    values = F.array(*[F.col(c).cast("string") for c in used])
+    ids = F.array(*[F.lit(pid).cast("int") for pid, _, _ in pairs])
+    first = F.array(*[F.lit(used.index(a) + 1) for _, a, _ in pairs])
+    second = F.array(*[F.lit(used.index(b) + 1) for _, _, b in pairs])
+    carried = [c if isinstance(c, str) else c for c in carry]
+    x = frame.select(*carried, values.alias("_vals"), F.posexplode(ids).alias("_i", "pair_id"))
+    names = [c for c in x.columns if c not in ("_vals", "_i", "pair_id")]
+    return x.select(
+        *names,
+        "pair_id",
+        F.element_at("_vals", F.element_at(first, F.col("_i") + 1)).alias("val_1"),
+        F.element_at("_vals", F.element_at(second, F.col("_i") + 1)).alias("val_2"),
+    )
 
 
 def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """Distinct (value, value) combinations of every candidate pair, NULL counting as a value.
 
-    One grouping-sets aggregate (one set per pair) over a single scan: Spark
-    expands each row once per set and pre-aggregates map-side, so the number
-    of scans does not grow with the number of pairs.  Output
-    ``(col_1, col_2, cardinality, pair_idx)``: one row per candidate pair,
-    also when the table is empty (cardinality 0).
+    One scan: every row is expanded once per candidate pair and the distinct
+    step pre-aggregates map-side, so the number of scans does not grow with
+    the number of pairs.  Output ``(col_1, col_2, cardinality, pair_idx)``:
+    one row per candidate pair, also when the table is empty (cardinality 0).
     """
-    pairs = candidate_pairs(dims)
-    sets = [[a, b] for a, b in pairs]
-    gid_to_idx = {grouping_id_of(st, dims): i for i, st in enumerate(sets)}
-    combos = facts.select(*dims).groupingSets(sets, *dims).agg(F.grouping_id().alias("_gid"))
-    counts = combos.groupBy("_gid").agg(F.count(F.lit(1)).alias("cardinality")).select(
-        pick_by_set("_gid", {g: F.lit(i) for g, i in gid_to_idx.items()}).alias("pair_idx"),
-        "cardinality",
+    pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
+    counts = (
+        explode_pairs(facts, pairs, [])
+        .distinct()
+        .groupBy(F.col("pair_id").alias("pair_idx"))
+        .agg(F.count(F.lit(1)).alias("cardinality"))
     )
     spark = facts.sparkSession
     return (
@@ -146,29 +143,25 @@ def approx_pair_cardinality(
     facts: DataFrame,
     dims: tuple[str, ...] = DIMENSIONS,
     limit: int = CARDINALITY_LIMIT,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of every pair's cardinality in one pass.
-
-    Each row emits one 64-bit hash per candidate pair; each task keeps one
-    sketch per pair (a few kilobytes each), so only 45 sketches per task are
-    shuffled, whatever the number of rows or the cardinality.  The NULL
-    flags enter the hash, so NULL counts as a value of its own and
-    (a, NULL) differs from (NULL, a).  With ``rsd`` 0.01 the standard error
-    is 1%, and small cardinalities are counted almost exactly.
+    """HyperLogLog estimate of every pair's cardinality in one pass over the rows.
+
+    Each row emits one 64-bit hash per candidate pair; each task folds them
+    into one sketch per pair (2^lg_config_k registers), so only 45 small
+    sketches per task are shuffled, whatever the number of rows or the
+    cardinality.  The sketches are mergeable, so partial results of
+    separate loads can be combined.  The NULL flags enter the hash, so NULL
+    counts as a value of its own and (a, NULL) differs from (NULL, a).  At
+    lg_config_k 14 the relative standard error is about 0.8%.
     """
-    pairs = candidate_pairs(dims)
-    structs = [
-        F.struct(
-            F.lit(i).cast("int").alias("pair_idx"),
-            F.xxhash64(F.col(a).isNull(), F.col(a), F.col(b).isNull(), F.col(b)).alias("h"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    est = (
-        facts.select(F.inline(F.array(*structs)))
-        .groupBy("pair_idx")
-        .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_cardinality"))
+    pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
+    hashed = explode_pairs(facts, pairs, []).select(
+        F.col("pair_id").alias("pair_idx"),
+        F.xxhash64(F.col("val_1").isNull(), "val_1", F.col("val_2").isNull(), "val_2").alias("h"),
+    )
+    est = hashed.groupBy("pair_idx").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("approx_cardinality")
     )
     return (
         pair_table(facts.sparkSession, dims)

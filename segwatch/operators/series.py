@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segwatch.operators.pairs import explode_pairs
 from segwatch.settings import HISTOGRAM_BINS, SERIES_KEYS, TOP_SERIES
 
 
@@ -34,15 +35,7 @@ def series_pair_values(
     frame: DataFrame, pairs: list[tuple[int, str, str]], carry: list
 ) -> DataFrame:
     """One row per input row and model pair with the row's two values of that pair."""
-    structs = [
-        F.struct(
-            F.lit(pid).cast("int").alias("pair_id"),
-            F.col(a).alias("val_1"),
-            F.col(b).alias("val_2"),
-        )
-        for pid, a, b in pairs
-    ]
-    return frame.select(*carry, F.inline(F.array(*structs)))
+    return explode_pairs(frame, pairs, carry)
 
 
 def attach_active_days(

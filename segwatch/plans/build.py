@@ -20,7 +20,7 @@ from segwatch.operators import pairs as P
 from segwatch.operators import panel as PN
 from segwatch.operators import series as S
 from segwatch.operators.dimensions import derive_dimensions
-from segwatch.session import literal_frame, spread_scan, tune_for_jobs
+from segwatch.session import literal_frame, spread_scan, tune_for_jobs, work_dir
 from segwatch.settings import (
     CARDINALITY_LIMIT,
     DIMENSIONS,
@@ -50,8 +50,10 @@ class PanelBuild:
         limit: int = CARDINALITY_LIMIT,
         keys: tuple[str, ...] = SERIES_KEYS,
         dims: tuple[str, ...] = DIMENSIONS,
+        materialize: bool = True,
     ):
         self.spark: SparkSession = orders.sparkSession
+        self.materialize = materialize
         tune_for_jobs(self.spark)
         self.orders = orders
         self.risk = risk
@@ -125,7 +127,16 @@ class PanelBuild:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return C.pair_day_partials(self.joined, self.kept)
+        """Daily partial measures per kept pair cell, materialised once.
+
+        They feed the daily and all-time statistics, the active days and the
+        widened panel.  A kept pair has fewer cells than the cardinality
+        limit, so the table holds fewer than (kept pairs x limit x days)
+        rows; it is checkpointed to the shared folder rather than recomputed
+        from the fact table for each consumer.
+        """
+        frame = C.pair_day_partials(self.joined, self.kept)
+        return self._materialize(frame)
 
     def use_partials(self, frame: DataFrame) -> None:
         """Replace the daily partials with a stored or checkpointed copy."""
@@ -164,7 +175,14 @@ class PanelBuild:
 
     @cached_property
     def top(self) -> DataFrame:
-        return S.top_series(self.coverage, self.k, self.keys)
+        """The k best-covered series, materialised once (at most k rows)."""
+        return self._materialize(S.top_series(self.coverage, self.k, self.keys))
+
+    def _materialize(self, frame: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return frame
+        work_dir(self.spark)
+        return frame.checkpoint(eager=True)
 
     # -- panel ------------------------------------------------------------------
     @cached_property

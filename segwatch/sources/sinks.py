@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segwatch.operators.model import params_from_rows, weights_frame
+from segwatch.session import work_dir
 from segwatch.settings import SERIES_KEYS
 
 
@@ -41,8 +42,16 @@ def write_stage(
     partition_by: list[str] | None = None,
     unique: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Write a stage as Parquet and return it read back (this also cuts the lineage)."""
+    """Write a stage as Parquet and return it read back (this also cuts the lineage).
+
+    With ``unique`` the rows are first checkpointed to the shared checkpoint
+    folder, so the key check and the write read one computed copy instead of
+    running the upstream plan twice; a repeated key fails before anything is
+    written to ``path``.
+    """
     if unique:
+        work_dir(frame.sparkSession)
+        frame = frame.checkpoint(eager=True)
         assert_unique(frame, unique, path)
     writer = frame.write.mode(mode)
     if partition_by:

@@ -249,3 +249,18 @@ def test_alignment_puts_predictions_on_their_day_and_pads_the_tail(spark):
     rows = SC.align_reconstruction(pos, recon).orderBy("day").collect()
     assert [r["f_count"] for r in rows] == [0.0, 1.0, 2.0, 3.0, 4.0, 0.0, 0.0]
     assert [r["is_padded"] for r in rows] == [False] * 5 + [True] * 2
+
+
+def test_approximate_cardinality_is_within_five_percent(spark, mid_dir):
+    from segwatch.operators.dimensions import derive_dimensions
+    from segwatch.sources.tables import read_scoring_orders
+
+    facts = derive_dimensions(read_scoring_orders(spark, mid_dir))
+    exact = {(r["col_1"], r["col_2"]): r["cardinality"] for r in P.pair_cardinality(facts).collect()}
+    approx = P.approx_pair_cardinality(facts).collect()
+    assert len(approx) == 45
+    for r in approx:
+        e = exact[(r["col_1"], r["col_2"])]
+        assert abs(r["approx_cardinality"] - e) <= 0.05 * e
+        if abs(e - 1000) > 50:
+            assert r["kept_estimate"] == (e < 1000)
