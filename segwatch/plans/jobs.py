@@ -604,13 +604,14 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train(
-    spark: SparkSession, folder: str, epochs: int, units: int, local_epochs: int, seed: int
+    spark: SparkSession, folder: str, epochs: int, units: int, local_epochs: int, seed: int,
+    rows_per_shard: int = 2000,
 ):
     b = _build(spark, folder)
     windows = WN.sequence_windows(_positioned(b)).checkpoint(eager=True)
     params, losses = MD.fit_sequence_model(
         windows, units=units, epochs=epochs, batch_size=BATCH_SIZE, lr=LEARNING_RATE,
-        local_epochs=local_epochs, seed=seed,
+        local_epochs=local_epochs, seed=seed, rows_per_shard=rows_per_shard,
     )
     return b, windows, params, losses
 
