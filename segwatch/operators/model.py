@@ -28,6 +28,19 @@ from segwatch.sources.tables import AE_WEIGHTS_SCHEMA
 GATE_ORDER = "i,f,g,o"
 
 
+def ship_with_tasks() -> None:
+    """Pickle this module and the LSTM module by value into the tasks that use them.
+
+    Executors then need NumPy and PyArrow but not this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for module in (lstm, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def params_from_rows(rows) -> dict[str, np.ndarray]:
     """Tensors from weights-table rows (``tensor``, ``shape``, ``values`` row-major)."""
     params = {}
@@ -95,6 +108,7 @@ def reconstruct_windows(
     keep: tuple[str, ...] = ("series_id", "start_pos"),
     lag: int = WINDOW_DAYS,
     channels: int = CHANNELS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``recon``: the autoencoder's reconstruction of every window ``x``.
 
@@ -102,9 +116,14 @@ def reconstruct_windows(
     weights; only ``keep`` and ``x`` cross into Python.
     """
     spark = windows.sparkSession
+    ship_with_tasks()
     bc = spark.sparkContext.broadcast(params)
     keep = tuple(keep)
-    src = windows.select(*keep, "x")
+    # The window table is small in bytes but heavy in arithmetic, so the
+    # partition count is set explicitly: size-based coalescing would put it
+    # all in one task.
+    parts = partitions or spark.sparkContext.defaultParallelism
+    src = windows.select(*keep, "x").repartition(parts, keep[0])
     out_schema = T.StructType(
         [src.schema[k] for k in keep]
         + [T.StructField("recon", T.ArrayType(T.ArrayType(T.DoubleType())))]
@@ -207,6 +226,7 @@ def fit_sequence_model(
     re-reads them.  Returns the weights and the mean loss of each round.
     """
     spark = windows.sparkSession
+    ship_with_tasks()
     work_dir(spark)
     n_windows = windows.count()
     params = init or lstm.init_params(units, channels, seed)

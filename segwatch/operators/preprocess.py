@@ -31,9 +31,28 @@ def zscore(x: str, part: list[str]) -> Column:
 
 
 def series_zscore(panel: DataFrame) -> DataFrame:
-    """Add ``fs_n`` and ``fp_n``: shares standardised per series and model pair."""
+    """Add ``fs_n`` and ``fp_n``: shares standardised per series and model pair.
+
+    The statistics are one aggregate per (series, pair), at most
+    k x model pairs rows, broadcast back to the panel; the panel itself is
+    never sorted for this step.
+    """
     part = ["series_id", "pair_id"]
-    return panel.withColumn("fs_n", zscore("fs", part)).withColumn("fp_n", zscore("fp", part))
+    aggs = []
+    for x in ("fs", "fp"):
+        aggs += [
+            F.count(x).alias(f"_{x}_n"),
+            F.min(x).alias(f"_{x}_lo"),
+            F.max(x).alias(f"_{x}_hi"),
+            F.avg(x).alias(f"_{x}_mean"),
+            F.stddev_samp(x).alias(f"_{x}_sd"),
+        ]
+    stats = panel.groupBy(*part).agg(*aggs)
+    out = panel.join(F.broadcast(stats), part, "left")
+    for x in ("fs", "fp"):
+        ok = (F.col(f"_{x}_n") >= 2) & (F.col(f"_{x}_lo") != F.col(f"_{x}_hi")) & F.col(x).isNotNull()
+        out = out.withColumn(f"{x}_n", F.when(ok, (F.col(x) - F.col(f"_{x}_mean")) / F.col(f"_{x}_sd")))
+    return out.drop(*[f"_{x}_{s}" for x in ("fs", "fp") for s in ("n", "lo", "hi", "mean", "sd")])
 
 
 def channel_means(zscored: DataFrame) -> DataFrame:
@@ -60,12 +79,16 @@ def rolling_mean(means: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
 
 
 def global_detrend(means: DataFrame) -> DataFrame:
-    """Subtract each day's cross-series mean of the standardised channels."""
+    """Subtract each day's cross-series mean of the standardised channels.
+
+    The daily means have one row per loaded day, so they are broadcast and
+    the series partitioning of ``means`` is kept.
+    """
     g = means.groupBy("day").agg(
         F.avg("mean_count_n").alias("_g_count"), F.avg("mean_price_n").alias("_g_price")
     )
     return (
-        means.join(g, "day", "left")
+        means.join(F.broadcast(g), "day", "left")
         .withColumn("mean_count_t", F.col("mean_count_n") - F.col("_g_count"))
         .withColumn("mean_price_t", F.col("mean_price_n") - F.col("_g_price"))
         .drop("_g_count", "_g_price")
@@ -97,35 +120,45 @@ def seasonal_residual(
     residuals.  An even period uses period + 1 taps with half weight at the
     ends.
     """
+    return seasonal_residuals(frame, [(x, out)], period, order)
+
+
+def seasonal_residuals(
+    frame: DataFrame, channels: list[tuple[str, str]], period: int = SEASON_DAYS, order: str = "day"
+) -> DataFrame:
+    """:func:`seasonal_residual` for several (input, output) columns in shared window passes."""
     by_series = Window.partitionBy("series_id")
     ordered = by_series.orderBy(order)
     half = period // 2
-    frame = frame.withColumn("_t", F.row_number().over(ordered) - 1)
-    taps = Window.partitionBy("series_id").orderBy(order).rowsBetween(-half, half)
-    if period % 2:
-        trend = F.when(F.count(x).over(taps) == period, F.avg(x).over(taps))
-    else:
+    taps = ordered.rowsBetween(-half, half)
+    n_rows = F.count(F.lit(1)).over(by_series)
+
+    def trend(x: str) -> Column:
+        if period % 2:
+            return F.when(F.count(x).over(taps) == period, F.avg(x).over(taps))
         ends = F.first(x).over(taps) + F.last(x).over(taps)
-        trend = F.when(
+        return F.when(
             F.count(x).over(taps) == period + 1,
             (F.sum(x).over(taps) - ends / 2.0) / float(period),
         )
-    frame = (
-        frame.withColumn("_d", F.col(x) - trend)
-        .withColumn("_k", F.col("_t") % period)
-        .withColumn(
-            "_valid",
-            (F.count(F.lit(1)).over(by_series) >= 2 * period)
-            & (F.count(F.lit(1)).over(by_series) == F.count(x).over(by_series)),
-        )
-    )
+
+    cols = {"_t": F.row_number().over(ordered) - 1}
+    for i, (x, _) in enumerate(channels):
+        cols[f"_d{i}"] = F.col(x) - trend(x)
+        cols[f"_v{i}"] = (n_rows >= 2 * period) & (n_rows == F.count(x).over(by_series))
+    frame = frame.withColumns(cols).withColumn("_k", F.col("_t") % period)
     by_phase = Window.partitionBy("series_id", "_k")
-    frame = frame.withColumn("_m", F.avg("_d").over(by_phase)).withColumn(
-        "_nk", F.count(F.lit(1)).over(by_phase)
-    )
-    mean_m = F.sum(F.col("_m") / F.col("_nk")).over(by_series) / float(period)
-    resid = F.when(F.col("_valid"), F.col("_d") - (F.col("_m") - mean_m))
-    return frame.withColumn(out, resid).drop("_t", "_d", "_k", "_valid", "_m", "_nk")
+    phase = {"_nk": F.count(F.lit(1)).over(by_phase)}
+    for i in range(len(channels)):
+        phase[f"_m{i}"] = F.avg(f"_d{i}").over(by_phase)
+    frame = frame.withColumns(phase)
+    resid = {}
+    for i, (_, out) in enumerate(channels):
+        mean_m = F.sum(F.col(f"_m{i}") / F.col("_nk")).over(by_series) / float(period)
+        resid[out] = F.when(F.col(f"_v{i}"), F.col(f"_d{i}") - (F.col(f"_m{i}") - mean_m))
+    frame = frame.withColumns(resid)
+    drop = ["_t", "_k", "_nk"] + [f"_{c}{i}" for i in range(len(channels)) for c in ("d", "v", "m")]
+    return frame.drop(*drop)
 
 
 def preprocess(panel: DataFrame) -> DataFrame:
@@ -137,8 +170,9 @@ def preprocess(panel: DataFrame) -> DataFrame:
     means = channel_means(series_zscore(panel)).repartition("series_id")
     means = rolling_mean(means)
     means = global_detrend(means)
-    means = seasonal_residual(means, "mean_count_n", "mean_count_r")
-    means = seasonal_residual(means, "mean_price_n", "mean_price_r")
+    means = seasonal_residuals(
+        means, [("mean_count_n", "mean_count_r"), ("mean_price_n", "mean_price_r")]
+    )
     return means.withColumn(
         "complete", F.col("mean_count_r").isNotNull() & F.col("mean_price_r").isNotNull()
     )

@@ -28,7 +28,7 @@ from segwatch.operators.preprocess import (
     global_detrend as _global_detrend,
     positive_shift as _positive_shift,
     rolling_mean as _rolling_mean,
-    seasonal_residual as _seasonal_residual,
+    seasonal_residuals as _seasonal_residuals,
     series_zscore as _series_zscore,
 )
 from segwatch.operators.series import coverage_histogram as histogram_of
@@ -406,8 +406,9 @@ def positive_shift(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_residual(spark: SparkSession, folder: str) -> DataFrame:
     """Residuals after removing a centred 7-day trend and a weekly pattern."""
     b = _build(spark, folder)
-    m = _seasonal_residual(_means(b), "mean_count_n", "mean_count_r")
-    m = _seasonal_residual(m, "mean_price_n", "mean_price_r")
+    m = _seasonal_residuals(
+        _means(b), [("mean_count_n", "mean_count_r"), ("mean_price_n", "mean_price_r")]
+    )
     return b.with_keys(m).select(*KEYS, "day", "mean_count_r", "mean_price_r")
 
 
