@@ -76,7 +76,7 @@ def ingest_scoring_orders(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["order_id", "recorded_date", "day", "total_price_ttc", "idnt_comp_fact", *DIMENSIONS, "risk"]
     out = facts.select(*cols)
     path = f"{run_dir(spark, 'ingest_scoring_orders')}/facts"
-    out.write.mode("overwrite").partitionBy("day").parquet(path)
+    out.write.mode("errorifexists").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*cols)
 
 
@@ -246,7 +246,7 @@ def build_pair_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_partials(b: PanelBuild, out: str) -> str:
     path = f"{out}/pair_day_partials"
-    b.partials.write.mode("overwrite").parquet(path)
+    b.partials.write.mode("errorifexists").parquet(path)
     return path
 
 

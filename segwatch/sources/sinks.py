@@ -38,7 +38,7 @@ def assert_unique(frame: DataFrame, keys: list[str] | tuple[str, ...], what: str
 def write_stage(
     frame: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
     unique: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
@@ -130,9 +130,12 @@ def write_results_table(scored: DataFrame, path: str, keys: tuple[str, ...] = SE
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """';'-separated text with one header line, days as yyyy-MM-dd and NULL as an empty field."""
+    """';'-separated text with one header line, days as yyyy-MM-dd and NULL as an empty field.
+
+    An existing ``path`` is an error, never replaced.
+    """
     (
-        frame.write.mode("overwrite")
+        frame.write.mode("errorifexists")
         .option("sep", ";")
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
@@ -235,13 +238,13 @@ MODEL_SETTINGS_SCHEMA = "units int, channels int, window_days int, gate_order st
 def save_model(
     spark: SparkSession, params: dict[str, np.ndarray], path: str, window_days: int, loss: str = "mae"
 ) -> None:
-    """Store the weights table and the architecture settings under ``path``."""
-    weights_frame(spark, params).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+    """Store the weights table and the architecture settings under ``path`` (which must be new)."""
+    weights_frame(spark, params).coalesce(1).write.mode("errorifexists").parquet(f"{path}/weights")
     units = int(params["encoder/recurrent_kernel"].shape[0])
     channels = int(params["decoder/recurrent_kernel"].shape[0])
     spark.createDataFrame(
         [(units, channels, int(window_days), "i,f,g,o", loss)], MODEL_SETTINGS_SCHEMA
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/settings")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/settings")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray], dict]:

@@ -17,6 +17,7 @@ def _one(spark, expr, values, dtype="string"):
 
 
 def test_bank_code_takes_characters_5_to_9(spark):
+    # Account numbers here are made up for the test.
     assert _one(spark, bank_code, ["XX001234567890", "abc", "FR76 1234 5678", None]) == ["12345", "", " 1234", None]
 
 
@@ -26,6 +27,7 @@ def test_postal_region_pads_trims_and_cuts(spark):
 
 
 def test_email_domain_skips_empty_pieces(spark):
+    # Addresses here are made up for the test.
     got = _one(spark, email_domain, ["a@b.fr", "a@@b.fr", "@b.fr", "abc", None, "x@y.fr "])
     assert got == ["B.FR", "B.FR", None, None, None, "Y.FR"]
 

@@ -17,10 +17,13 @@ def _manual_lstm(x, w, u, b):
     c = np.zeros(u.shape[0])
     n = u.shape[0]
     out = []
+
+    def sig(v):
+        return 1 / (1 + np.exp(-v))
+
     for t in range(x.shape[0]):
         z = x[t] @ w + h @ u + b
         i, f, g, o = z[:n], z[n:2 * n], z[2 * n:3 * n], z[3 * n:]
-        sig = lambda v: 1 / (1 + np.exp(-v))
         c = sig(f) * c + sig(i) * np.tanh(g)
         h = sig(o) * np.tanh(c)
         out.append(h)

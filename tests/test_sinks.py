@@ -16,6 +16,7 @@ from segwatch.sources.tables import SchemaMismatch, read_financial_risk
 def test_a_file_with_other_types_is_rejected(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
+    # A made-up account, stored with an integer amount instead of a double.
     table = pa.table({"idnt_comp_fact": ["CF1"], "mtt_rk_12": pa.array([1], type=pa.int64())})
     pq.write_table(table, folder / "financial_risk.parquet")
     with pytest.raises(SchemaMismatch):
