@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segwatch.session import literal_frame
+from segwatch.session import bounded_broadcast, literal_frame
 from segwatch.settings import CARDINALITY_LIMIT, DIMENSIONS
 
 PAIR_SCHEMA = T.StructType(
@@ -83,7 +83,7 @@ def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> Da
     spark = facts.sparkSession
     return (
         pair_table(spark, dims)
-        .join(F.broadcast(counts), "pair_idx", "left")
+        .join(bounded_broadcast(counts, len(pairs)), "pair_idx", "left")
         .select(
             "col_1",
             "col_2",
@@ -129,7 +129,7 @@ def retained_dimensions(kept: DataFrame, dims: tuple[str, ...] = DIMENSIONS) ->
         .agg(F.count(F.lit(1)).alias("n_kept_pairs"))
     )
     return (
-        dim_table.join(F.broadcast(uses), "dimension", "left")
+        dim_table.join(bounded_broadcast(uses, len(dims)), "dimension", "left")
         .select(
             "dimension",
             "position",
@@ -165,7 +165,7 @@ def approx_pair_cardinality(
     )
     return (
         pair_table(facts.sparkSession, dims)
-        .join(F.broadcast(est), "pair_idx", "left")
+        .join(bounded_broadcast(est, len(pairs)), "pair_idx", "left")
         .select(
             "col_1",
             "col_2",

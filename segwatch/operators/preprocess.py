@@ -34,8 +34,9 @@ def series_zscore(panel: DataFrame) -> DataFrame:
     """Add ``fs_n`` and ``fp_n``: shares standardised per series and model pair.
 
     The statistics are one aggregate per (series, pair), at most
-    k x model pairs rows, broadcast back to the panel; the panel itself is
-    never sorted for this step.
+    k x model pairs rows, joined back to the panel; adaptive execution
+    broadcasts them after measuring their size, so the panel itself is
+    neither sorted nor shuffled for this step.
     """
     part = ["series_id", "pair_id"]
     aggs = []
@@ -48,7 +49,7 @@ def series_zscore(panel: DataFrame) -> DataFrame:
             F.stddev_samp(x).alias(f"_{x}_sd"),
         ]
     stats = panel.groupBy(*part).agg(*aggs)
-    out = panel.join(F.broadcast(stats), part, "left")
+    out = panel.join(stats, part, "left")
     for x in ("fs", "fp"):
         ok = (F.col(f"_{x}_n") >= 2) & (F.col(f"_{x}_lo") != F.col(f"_{x}_hi")) & F.col(x).isNotNull()
         out = out.withColumn(f"{x}_n", F.when(ok, (F.col(x) - F.col(f"_{x}_mean")) / F.col(f"_{x}_sd")))
@@ -81,14 +82,15 @@ def rolling_mean(means: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
 def global_detrend(means: DataFrame) -> DataFrame:
     """Subtract each day's cross-series mean of the standardised channels.
 
-    The daily means have one row per loaded day, so they are broadcast and
-    the series partitioning of ``means`` is kept.
+    The daily means have one row per loaded day; adaptive execution
+    broadcasts them after measuring their size, which keeps the series
+    partitioning of ``means``.
     """
     g = means.groupBy("day").agg(
         F.avg("mean_count_n").alias("_g_count"), F.avg("mean_price_n").alias("_g_price")
     )
     return (
-        means.join(F.broadcast(g), "day", "left")
+        means.join(g, "day", "left")
         .withColumn("mean_count_t", F.col("mean_count_n") - F.col("_g_count"))
         .withColumn("mean_price_t", F.col("mean_price_n") - F.col("_g_price"))
         .drop("_g_count", "_g_price")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwatch.operators.pairs import explode_pairs
-from segwatch.settings import HISTOGRAM_BINS, SERIES_KEYS, TOP_SERIES
+from segwatch.session import bounded_broadcast
+from segwatch.settings import CARDINALITY_LIMIT, HISTOGRAM_BINS, SERIES_KEYS, TOP_SERIES
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column:
@@ -43,6 +44,7 @@ def attach_active_days(
     active_days: DataFrame,
     pairs: list[tuple[int, str, str]],
     keys: tuple[str, ...] = SERIES_KEYS,
+    limit: int = CARDINALITY_LIMIT,
 ) -> DataFrame:
     """Each series' active-day count ``st`` of each model pair cell it belongs to.
 
@@ -59,7 +61,7 @@ def attach_active_days(
         "pair_id", F.col("val_1").alias("_v1"), F.col("val_2").alias("_v2"), "active_days"
     )
     joined = expanded.join(
-        F.broadcast(cells),
+        bounded_broadcast(cells, len(pairs) * limit),
         (expanded["pair_id"] == cells["pair_id"])
         & (expanded["val_1"] == cells["_v1"])
         & (expanded["val_2"] == cells["_v2"]),
@@ -127,7 +129,8 @@ def coverage_histogram(coverage: DataFrame, bins: int = HISTOGRAM_BINS) -> DataF
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(F.broadcast(counts.withColumn("bin", F.col("bin").cast("int"))), "bin", "left").select(
+    counts = bounded_broadcast(counts.withColumn("bin", F.col("bin").cast("int")), bins)
+    return grid.join(counts, "bin", "left").select(
         "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("hi"),

@@ -20,7 +20,7 @@ from segwatch.operators import pairs as P
 from segwatch.operators import panel as PN
 from segwatch.operators import series as S
 from segwatch.operators.dimensions import derive_dimensions
-from segwatch.session import literal_frame, spread_scan, tune_for_jobs, work_dir
+from segwatch.session import bounded_broadcast, literal_frame, spread_scan, tune_for_jobs, work_dir
 from segwatch.settings import (
     CARDINALITY_LIMIT,
     DIMENSIONS,
@@ -167,7 +167,9 @@ class PanelBuild:
 
     @cached_property
     def attached(self) -> DataFrame:
-        return S.attach_active_days(self.catalog, self.active_days, self.model_pairs, self.keys)
+        return S.attach_active_days(
+            self.catalog, self.active_days, self.model_pairs, self.keys, self.limit
+        )
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -191,13 +193,14 @@ class PanelBuild:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return PN.densify_calendar(self.top, self.observed, self.start, self.end, self.keys)
+        return PN.densify_calendar(self.top, self.observed, self.start, self.end, self.keys, self.k)
 
     @cached_property
     def widened_daily(self) -> DataFrame:
         carry = ["series_id", *self.keys, "day", "pos", "n_pairs"]
         return PN.widen_cells(
-            self.grid, self.daily_stats, self.model_pairs, WIDEN_DAILY_MEASURES, carry, by_day=True
+            self.grid, self.daily_stats, self.model_pairs, WIDEN_DAILY_MEASURES, carry, by_day=True,
+            grid_rows=self.k,
         )
 
     @cached_property
@@ -210,7 +213,7 @@ class PanelBuild:
     @cached_property
     def shares(self) -> DataFrame:
         in_period = self.totals.where(F.col("day").between(F.lit(self.start), F.lit(self.end)))
-        return PN.daily_share(self.widened_daily, in_period)
+        return PN.daily_share(self.widened_daily, in_period, period_days(self.start, self.end))
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -231,4 +234,4 @@ class PanelBuild:
         The top-series table has at most k rows, so it is broadcast.
         """
         ids = self.top.select(F.col("rank").alias("series_id"), *self.keys)
-        return frame.join(F.broadcast(ids), "series_id", "inner")
+        return frame.join(bounded_broadcast(ids, self.k), "series_id", "inner")

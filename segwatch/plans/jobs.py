@@ -35,7 +35,7 @@ from segwatch.operators.series import coverage_histogram as histogram_of
 from segwatch.operators.series import null_safe_on, series_order
 from segwatch.plans.build import PanelBuild
 from segwatch.plans.score import SCORE_COLUMNS, residual_rows, scored_days, window_mae
-from segwatch.session import literal_frame, run_dir
+from segwatch.session import bounded_broadcast, literal_frame, run_dir
 from segwatch.settings import (
     BATCH_SIZE,
     DIMENSIONS,
@@ -43,6 +43,7 @@ from segwatch.settings import (
     LEARNING_RATE,
     SERIES_KEYS,
     WINDOW_DAYS,
+    period_days,
 )
 from segwatch.sources import sinks
 from segwatch.sources.tables import (
@@ -288,7 +289,7 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
     b = _build(spark, folder)
     top = b.top.select(*KEYS, "n_pairs")
     obs = b.observed
-    joined = obs.join(F.broadcast(top), null_safe_on(obs, top, SERIES_KEYS), "inner")
+    joined = obs.join(bounded_broadcast(top, b.k), null_safe_on(obs, top, SERIES_KEYS), "inner")
     return joined.select("day", *[obs[k] for k in KEYS], "n_rows", "n_pairs")
 
 
@@ -306,7 +307,9 @@ def join_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The day's totals attached to every top series-day."""
     b = _build(spark, folder)
     grid = b.grid.select(*KEYS, "day")
-    return grid.join(F.broadcast(b.totals.where(F.col("day").between(F.lit(b.start), F.lit(b.end)))), "day", "left").select(
+    in_period = b.totals.where(F.col("day").between(F.lit(b.start), F.lit(b.end)))
+    side = bounded_broadcast(in_period, period_days(b.start, b.end))
+    return grid.join(side, "day", "left").select(
         *KEYS, "day", "day_count", "day_price_sum", "day_price_avg", "day_price_min", "day_price_max"
     )
 
@@ -443,7 +446,7 @@ def order_series(spark: SparkSession, folder: str) -> DataFrame:
     keyed = b.with_keys(sizes)
     w = Window.orderBy(*series_order(SERIES_KEYS)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.select("series_id", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    out = rows.join(F.broadcast(offsets), "series_id")
+    out = rows.join(bounded_broadcast(offsets, b.k), "series_id")
     return b.with_keys(out).select(*KEYS, "day", (F.col("_off") + F.col("pos") + 1).cast("bigint").alias("seq"))
 
 
