@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CHECKPOINT_KEY = "spark.checkpoint.dir"
-
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stored stages, checkpoints and streaming state.
@@ -20,30 +17,18 @@ def work_dir(spark: SparkSession) -> str:
     without that setting gets a private folder of its own; on a cluster an
     unset value is an error, because executors cannot reach a local folder.
     """
-    base = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not base:
-        sc = spark.sparkContext
-        base = sc.getCheckpointDir()
-        if not base:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a folder every executor can reach"
-                )
-            base = tempfile.mkdtemp(prefix="segwatch-")
-            spark.conf.set(_CHECKPOINT_KEY, base)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(base)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="segwatch-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of one job, below the shared work folder."""
-    path = f"{work_dir(spark)}/segwatch/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of one job, below the shared work folder."""
+    return f"{work_dir(spark)}/segwatch/{job}/{uuid.uuid4().hex}"
 
 
 def tune_for_jobs(spark: SparkSession) -> None:
