@@ -240,6 +240,7 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str |
     pairs = asked.join(surrogates(asked, secret), ["kind", "bare"]).groupBy("mark").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "bare"), "surrogate"))).alias("known")
     )
+    pairs = store(pairs, "known_surrogates")  # so that the join can split the copies of one text
     empty = F.create_map().cast("map<string,string>")
     joined = hit.join(pairs, "mark", "left").withColumn("known", F.coalesce("known", empty))
     new = F.transform("found", lambda v: _rendered(v, F.col("known"), given))

@@ -47,7 +47,7 @@ def write_pages(
         F.col(key).cast("string").alias("id"), F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"),
         F.sha1(payload.cast("binary")).alias("sha1"),
     )
-    firsts = rows.groupBy("sha1").agg(F.min("key").alias("first"))
+    firsts = store(rows.groupBy("sha1").agg(F.min("key").alias("first")), "payloads")  # lets the join split hot payloads
     linked = rows.join(firsts, "sha1").withColumn(
         "again", (F.octet_length("payload") >= least_bytes) & F.coalesce(F.col("key") != F.col("first"), F.lit(False))
     )
