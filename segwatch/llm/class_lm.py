@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from segwatch.llm.stage import slices, store
 CLASSES = 64
 VOCABULARY = 2048
 BANDS = 40  # classes of the other words: by the binary logarithm of their count
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 END = xxhash.xxh64_intdigest(b"") - (1 << 64)  # stands for the end of a text; no word is empty
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -40,9 +41,10 @@ def _blocks(docs: DataFrame, key: str, text: str, train: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "body", BLOCK_BYTES):
-            split = [(t or b"").translate(LOWER).split() for t in batch.column("body").to_pylist()]
-            sizes = np.fromiter(map(len, split), np.int64, len(split)) + 1
-            words = pa.array([w for own in split for w in own], pa.binary()).dictionary_encode()
+            texts = [b" ".join((t or b"").translate(LOWER).split()) for t in batch.column("body").to_pylist()]
+            sizes = np.array([t.count(b" ") + 1 if t else 0 for t in texts], np.int64) + 1
+            cut = pc.split_pattern(pa.array([t for t in texts if t], pa.large_binary()), b" ")
+            words = cut.flatten().dictionary_encode()
             spelled = [xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()]
             ends = np.cumsum(sizes) - 1
             tokens = np.zeros(int(sizes.sum()), np.int32)
@@ -74,30 +76,32 @@ def _one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _known(blocks: DataFrame, counts: DataFrame, head: dict[int, int]) -> DataFrame:
+def _known(blocks: DataFrame, counts: DataFrame, top: DataFrame) -> DataFrame:
     """The blocks with the corpus count and the code of each of their words.
 
-    Codes below ``VOCABULARY`` are frequent words; the others are frequency bands.
+    Codes below ``VOCABULARY`` are the words of ``top``; the others are frequency bands.
     """
-    asked = blocks.select("block", F.posexplode("words").alias("pos", "word")).join(counts, "word")
-    ranks = blocks.sparkSession.sparkContext.broadcast(head)  # at most VOCABULARY entries
+    coded = counts.join(F.broadcast(top), "word", "left").select(  # at most VOCABULARY rows
+        "word", "n", F.coalesce("rank", VOCABULARY + F.when(F.col("n") > 0, _band()).otherwise(0)).alias("code")
+    )
+    asked = blocks.select("block", F.posexplode("words").alias("pos", "word")).join(coded, "word").drop("word")
 
     def gather(rows: pa.Table) -> pa.Table:
         order = np.argsort(rows.column("pos").to_numpy())
-        seen = rows.column("n").to_numpy()[order]
-        codes = VOCABULARY + np.frexp(seen.astype(float))[1]
-        words = rows.column("word").to_numpy()[order]
-        for place in np.flatnonzero(np.isin(words, np.fromiter(ranks.value, np.int64, len(ranks.value)))):
-            codes[place] = ranks.value[int(words[place])]
+        seen, codes = (rows.column(c).to_numpy()[order].tobytes() for c in ("n", "code"))
         return pa.table({
-            "block": rows.column("block")[:1], "seen": pa.array([seen.tobytes()], pa.binary()),
-            "codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+            "block": rows.column("block")[:1], "seen": pa.array([seen], pa.binary()), "codes": pa.array([codes], pa.binary())
         })
 
     found = asked.groupBy("block").applyInArrow(gather, "block long, seen binary, codes binary")
     return store(blocks.drop("words", "counts").join(found, "block"), "known_blocks")
 
 
+def _band() -> Column:
+    """Number of binary digits of the count."""
+    return F.length(F.bin("n"))
+
+
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block: the row, and per token its word, code and the code before it; then the document sizes."""
     for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
@@ -240,15 +244,14 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         F.count_if(F.col("n") == 2).alias("twice"),
     ).first()
     tokens, types = facts["tokens"] or 0, facts["types"]
-    top = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    head = {r["word"]: i for i, r in enumerate(top)}
-    band = F.floor(F.log2("n")).cast("int") + 1
-    sizes = {r["band"]: r["k"] for r in counts.where("n > 0").groupBy(band.alias("band")).agg(F.count("*").alias("k")).collect()}
+    head = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    top = docs.sparkSession.createDataFrame([(r["word"], i) for i, r in enumerate(head)], "word long, rank int")
+    bands = counts.where("n > 0").groupBy(_band().alias("band")).agg(F.count("*").alias("k")).collect()
     spread = np.zeros(VOCABULARY + BANDS)
     spread[: len(head)] = 1
-    for number, size in sizes.items():
-        spread[VOCABULARY + number] = size - sum(int(r["n"]).bit_length() == number for r in top)
-    known = _known(blocks, counts, head)
+    for row in bands:
+        spread[VOCABULARY + row["band"]] = row["k"] - sum(r["n"].bit_length() == row["band"] for r in head)
+    known = _known(blocks, counts, top)
     discount = min(0.9, facts["once"] / max(1, facts["once"] + 2 * facts["twice"]))
     shared = docs.sparkSession.sparkContext.broadcast(Model.fit(_bigrams(known), spread, discount) if tokens else None)
     floor = tokens + 0.1 * (types + 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,25 +16,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def store(frame: DataFrame, name: str, sort_within: list[str] | None = None) -> DataFrame:
+def store(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` below the shared work folder and read it back.
 
     Cuts the lineage, so that a lost executor costs only its own tasks and
     nothing before this point runs twice.
     """
     path = run_dir(frame.sparkSession, f"llm/{name}")
-    (frame.sortWithinPartitions(*sort_within) if sort_within else frame).write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def free_name(frame: DataFrame, wanted: str) -> str:
-    """``wanted``, with underscores added until no column of ``frame`` has the name."""
-    taken = {c.lower() for c in frame.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that ``column`` holds about ``most`` bytes in each (one row at least)."""
     for batch in batches:
@@ -47,15 +39,3 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20)
             total += size
         if first < len(sizes):
             yield batch.slice(first)
-
-
-def map_arrow(frame: DataFrame, make: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with a function that turns one record batch into one (or none)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = make(batch)
-            if out is not None:
-                yield out
-
-    return frame.mapInArrow(run, schema)
