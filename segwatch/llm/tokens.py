@@ -71,8 +71,9 @@ class WordEncoder:
         rows[heads] = spaced[len(spelled) + first_at]
         size = self.lengths[rows]
         begins = np.cumsum(self.lengths) - self.lengths
-        out_at = np.cumsum(size) - size
-        ids = self.ids[np.repeat(begins[rows] - out_at, size) + np.arange(int(size.sum()))]
+        at = np.repeat((begins[rows] - (np.cumsum(size) - size)).astype(np.int32), size)
+        at += np.arange(len(at), dtype=np.int32)
+        ids = self.ids.take(at)
         lengths = np.add.reduceat(size, starts[:-1] - starts[0]) if len(texts) else np.zeros(0, np.int64)
         return self._with_whole(texts, whole, ids, lengths) if whole.any() else (ids, lengths)
 
