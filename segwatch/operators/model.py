@@ -192,11 +192,11 @@ _SHARD_ARROW = pa.schema(
 
 
 def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) -> DataFrame:
-    """Hash the windows into ``n_shards`` partitions, one shard per partition."""
+    """Hash the windows into ``n_shards`` shards, each a partition of its own."""
     shard = F.pmod(F.xxhash64(*order), F.lit(n_shards)).cast("int")
     return (
         windows.select(F.col("x"), shard.alias("_shard"), F.xxhash64(*order).alias("_order"))
-        .repartition(n_shards, "_shard")
+        .repartitionById(n_shards, F.col("_shard"))
     )
 
 

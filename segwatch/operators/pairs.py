@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segwatch.session import bounded_broadcast, literal_frame
+from segwatch.session import literal_frame
 from segwatch.settings import CARDINALITY_LIMIT, DIMENSIONS
 
 PAIR_SCHEMA = T.StructType(
@@ -50,10 +50,10 @@ def explode_pairs(frame: DataFrame, pairs: list[tuple[int, str, str]], carry: li
         for c in (a, b):
             if c not in used:
                 used.append(c)
-    values = F.array(*[F.col(c).cast("string") for c in used])
-    ids = F.array(*[F.lit(pid).cast("int") for pid, _, _ in pairs])
-    first = F.array(*[F.lit(used.index(a) + 1) for _, a, _ in pairs])
-    second = F.array(*[F.lit(used.index(b) + 1) for _, _, b in pairs])
+    values = F.array(*[F.col(c).cast("string") for c in used]).cast("array<string>")
+    ids = F.array(*[F.lit(pid).cast("int") for pid, _, _ in pairs]).cast("array<int>")
+    first = F.array(*[F.lit(used.index(a) + 1) for _, a, _ in pairs]).cast("array<int>")
+    second = F.array(*[F.lit(used.index(b) + 1) for _, _, b in pairs]).cast("array<int>")
     carried = [c if isinstance(c, str) else c for c in carry]
     x = frame.select(*carried, values.alias("_vals"), F.posexplode(ids).alias("_i", "pair_id"))
     names = [c for c in x.columns if c not in ("_vals", "_i", "pair_id")]
@@ -83,7 +83,7 @@ def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> Da
     spark = facts.sparkSession
     return (
         pair_table(spark, dims)
-        .join(bounded_broadcast(counts, len(pairs)), "pair_idx", "left")
+        .join(counts, "pair_idx", "left")
         .select(
             "col_1",
             "col_2",
@@ -129,7 +129,7 @@ def retained_dimensions(kept: DataFrame, dims: tuple[str, ...] = DIMENSIONS) ->
         .agg(F.count(F.lit(1)).alias("n_kept_pairs"))
     )
     return (
-        dim_table.join(bounded_broadcast(uses, len(dims)), "dimension", "left")
+        dim_table.join(uses, "dimension", "left")
         .select(
             "dimension",
             "position",
@@ -165,7 +165,7 @@ def approx_pair_cardinality(
     )
     return (
         pair_table(facts.sparkSession, dims)
-        .join(bounded_broadcast(est, len(pairs)), "pair_idx", "left")
+        .join(est, "pair_idx", "left")
         .select(
             "col_1",
             "col_2",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segwatch.operators.series import null_safe_on, series_pair_values
-from segwatch.session import bounded_broadcast
 from segwatch.settings import SERIES_KEYS, TOP_SERIES
 
 
@@ -54,7 +53,7 @@ def densify_calendar(
     ids = top.select(F.col("rank").alias("series_id"), *keys)
     seen = (
         observed_days.where(F.col("day").between(F.lit(start), F.lit(end)))
-        .join(bounded_broadcast(ids, k), null_safe_on(observed_days, ids, keys), "inner")
+        .join(ids, null_safe_on(observed_days, ids, keys), "inner")
         .select(ids["series_id"], observed_days["day"])
         .distinct()
         .withColumn("observed", F.lit(True))
@@ -71,7 +70,6 @@ def widen_cells(
     measures: tuple[str, ...],
     carry: list,
     by_day: bool,
-    grid_rows: int | None = None,
 ) -> DataFrame:
     """Attach to every grid row and model pair the measures of its cell.
 
@@ -83,9 +81,8 @@ def widen_cells(
     expanded = series_pair_values(grid, pairs, carry)
     cell_key = ["pair_id", "val_1", "val_2"] + (["day"] if by_day else [])
     cells = expanded.select("pair_id", "val_1", "val_2").distinct()
-    wanted = cells if grid_rows is None else bounded_broadcast(cells, grid_rows * len(pairs))
     right = (
-        stats.join(wanted, ["pair_id", "val_1", "val_2"], "left_semi")
+        stats.join(cells, ["pair_id", "val_1", "val_2"], "left_semi")
         .select(
             *[F.col(c).alias(f"_{c}") for c in cell_key],
             *measures,
@@ -109,18 +106,15 @@ def widen_cells(
     return joined.select(*out)
 
 
-def daily_share(widened: DataFrame, totals: DataFrame, days: int | None = None) -> DataFrame:
+def daily_share(widened: DataFrame, totals: DataFrame) -> DataFrame:
     """Each cell's count, price sum, mean and max as shares of the day's totals.
 
-    NULL when a numerator or divisor is NULL or the divisor is 0.  Only the
-    days of the grid are needed, at most one row per calendar day, so the
-    totals side is broadcast.
+    NULL when a numerator or divisor is NULL or the divisor is 0.
     """
     t = totals.select(
         F.col("day").alias("_tday"), "day_count", "day_price_sum", "day_price_avg", "day_price_max"
     )
-    side = t if days is None else bounded_broadcast(t, days)
-    joined = widened.join(side, widened["day"] == t["_tday"], "left")
+    joined = widened.join(t, widened["day"] == t["_tday"], "left")
     return joined.select(
         *[c for c in widened.columns if c not in ("count_tot", "price_sum", "price_avg", "price_max", "matched")],
         F.try_divide(F.col("count_tot").cast("double"), F.col("day_count").cast("double")).alias("fs"),

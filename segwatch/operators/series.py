@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwatch.operators.pairs import explode_pairs
-from segwatch.session import bounded_broadcast
 from segwatch.settings import CARDINALITY_LIMIT, HISTOGRAM_BINS, SERIES_KEYS, TOP_SERIES
 
 
@@ -61,7 +60,7 @@ def attach_active_days(
         "pair_id", F.col("val_1").alias("_v1"), F.col("val_2").alias("_v2"), "active_days"
     )
     joined = expanded.join(
-        bounded_broadcast(cells, len(pairs) * limit),
+        cells,
         (expanded["pair_id"] == cells["pair_id"])
         & (expanded["val_1"] == cells["_v1"])
         & (expanded["val_2"] == cells["_v2"]),
@@ -75,14 +74,16 @@ def attach_active_days(
 
 
 def series_coverage(
-    attached: DataFrame, period_days: int, keys: tuple[str, ...] = SERIES_KEYS
+    attached: DataFrame, catalog: DataFrame, period_days: int, keys: tuple[str, ...] = SERIES_KEYS
 ) -> DataFrame:
-    """Usable pairs, active days and share of the period covered, per series.
+    """Usable pairs, active days and share of the period covered, for every series of ``catalog``.
 
     n_pairs counts model pairs with st > 0; avg_steps = sum(st) / n_pairs and
     avg_steps_percent = avg_steps / period_days, both NULL at 0 usable pairs.
     """
-    agg = attached.groupBy(*keys).agg(
+    # one inactive row each, so that a series stays even when no pair is kept
+    listed = catalog.select(*keys, F.lit(0).cast("bigint").alias("st"))
+    agg = attached.select(*keys, "st").unionByName(listed).groupBy(*keys).agg(
         F.count_if(F.col("st") > 0).cast("int").alias("n_pairs"),
         F.coalesce(F.sum("st"), F.lit(0)).cast("double").alias("somme_tot"),
     )
@@ -129,7 +130,7 @@ def coverage_histogram(coverage: DataFrame, bins: int = HISTOGRAM_BINS) -> DataF
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    counts = bounded_broadcast(counts.withColumn("bin", F.col("bin").cast("int")), bins)
+    counts = counts.withColumn("bin", F.col("bin").cast("int"))
     return grid.join(counts, "bin", "left").select(
         "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),

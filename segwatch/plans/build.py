@@ -20,7 +20,7 @@ from segwatch.operators import pairs as P
 from segwatch.operators import panel as PN
 from segwatch.operators import series as S
 from segwatch.operators.dimensions import derive_dimensions
-from segwatch.session import bounded_broadcast, literal_frame, spread_scan, tune_for_jobs, work_dir
+from segwatch.session import literal_frame, tune_for_jobs, work_dir
 from segwatch.settings import (
     CARDINALITY_LIMIT,
     DIMENSIONS,
@@ -51,11 +51,13 @@ class PanelBuild:
         keys: tuple[str, ...] = SERIES_KEYS,
         dims: tuple[str, ...] = DIMENSIONS,
         materialize: bool = True,
+        scan_partitions: int | None = None,
     ):
         self.spark: SparkSession = orders.sparkSession
         self.materialize = materialize
         tune_for_jobs(self.spark)
-        self.orders = orders
+        # a table stored as one unsplittable file can be spread over more tasks
+        self.orders = orders.repartition(scan_partitions) if scan_partitions else orders
         self.risk = risk
         self.start, self.end, self.k, self.limit = start, end, k, limit
         self.keys, self.dims = keys, dims
@@ -72,7 +74,7 @@ class PanelBuild:
     # -- dimensions and pairs -------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return derive_dimensions(spread_scan(self.orders))
+        return derive_dimensions(self.orders)
 
     @cached_property
     def pair_cardinality(self) -> DataFrame:
@@ -173,7 +175,9 @@ class PanelBuild:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return S.series_coverage(self.attached, period_days(self.start, self.end), self.keys)
+        return S.series_coverage(
+            self.attached, self.catalog, period_days(self.start, self.end), self.keys
+        )
 
     @cached_property
     def top(self) -> DataFrame:
@@ -200,7 +204,6 @@ class PanelBuild:
         carry = ["series_id", *self.keys, "day", "pos", "n_pairs"]
         return PN.widen_cells(
             self.grid, self.daily_stats, self.model_pairs, WIDEN_DAILY_MEASURES, carry, by_day=True,
-            grid_rows=self.k,
         )
 
     @cached_property
@@ -213,7 +216,7 @@ class PanelBuild:
     @cached_property
     def shares(self) -> DataFrame:
         in_period = self.totals.where(F.col("day").between(F.lit(self.start), F.lit(self.end)))
-        return PN.daily_share(self.widened_daily, in_period, period_days(self.start, self.end))
+        return PN.daily_share(self.widened_daily, in_period)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -234,4 +237,4 @@ class PanelBuild:
         The top-series table has at most k rows, so it is broadcast.
         """
         ids = self.top.select(F.col("rank").alias("series_id"), *self.keys)
-        return frame.join(bounded_broadcast(ids, self.k), "series_id", "inner")
+        return frame.join(ids, "series_id", "inner")

@@ -35,7 +35,7 @@ from segwatch.operators.series import coverage_histogram as histogram_of
 from segwatch.operators.series import null_safe_on, series_order
 from segwatch.plans.build import PanelBuild
 from segwatch.plans.score import SCORE_COLUMNS, residual_rows, scored_days, window_mae
-from segwatch.session import bounded_broadcast, literal_frame, run_dir
+from segwatch.session import literal_frame, run_dir
 from segwatch.settings import (
     BATCH_SIZE,
     DIMENSIONS,
@@ -77,7 +77,7 @@ def ingest_scoring_orders(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["order_id", "recorded_date", "day", "total_price_ttc", "idnt_comp_fact", *DIMENSIONS, "risk"]
     out = facts.select(*cols)
     path = f"{run_dir(spark, 'ingest_scoring_orders')}/facts"
-    out.write.mode("errorifexists").partitionBy("day").parquet(path)
+    out.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*cols)
 
 
@@ -289,7 +289,7 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
     b = _build(spark, folder)
     top = b.top.select(*KEYS, "n_pairs")
     obs = b.observed
-    joined = obs.join(bounded_broadcast(top, b.k), null_safe_on(obs, top, SERIES_KEYS), "inner")
+    joined = obs.join(top, null_safe_on(obs, top, SERIES_KEYS), "inner")
     return joined.select("day", *[obs[k] for k in KEYS], "n_rows", "n_pairs")
 
 
@@ -308,7 +308,7 @@ def join_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     b = _build(spark, folder)
     grid = b.grid.select(*KEYS, "day")
     in_period = b.totals.where(F.col("day").between(F.lit(b.start), F.lit(b.end)))
-    side = bounded_broadcast(in_period, period_days(b.start, b.end))
+    side = in_period
     return grid.join(side, "day", "left").select(
         *KEYS, "day", "day_count", "day_price_sum", "day_price_avg", "day_price_min", "day_price_max"
     )
@@ -446,7 +446,7 @@ def order_series(spark: SparkSession, folder: str) -> DataFrame:
     keyed = b.with_keys(sizes)
     w = Window.orderBy(*series_order(SERIES_KEYS)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.select("series_id", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    out = rows.join(bounded_broadcast(offsets, b.k), "series_id")
+    out = rows.join(offsets, "series_id")
     return b.with_keys(out).select(*KEYS, "day", (F.col("_off") + F.col("pos") + 1).cast("bigint").alias("seq"))
 
 
@@ -676,12 +676,8 @@ def risk_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     dup = risk.groupBy("idnt_comp_fact").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("mtt_rk_12").alias("n_amounts")
     ).where("n_rows > 1")
-    hits = (
-        orders.select("idnt_comp_fact")
-        .join(dup.select("idnt_comp_fact"), "idnt_comp_fact", "left_semi")
-        .groupBy("idnt_comp_fact")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
+    # counted before the join, so that one hot account is one row there
+    hits = orders.groupBy("idnt_comp_fact").agg(F.count(F.lit(1)).alias("n_orders"))
     return dup.join(hits, "idnt_comp_fact", "left").select(
         "idnt_comp_fact",
         F.col("n_rows").cast("bigint"),

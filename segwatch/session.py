@@ -53,33 +53,3 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType)
         for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def spread_scan(frame: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than there are cores.
-
-    A large table arrives in many splits and is returned unchanged.  A table
-    stored as one unsplittable file (one Parquet row group) would otherwise
-    run every following row-wise step in a single task.
-    """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
-# Largest number of rows a side may be proven to hold before it is broadcast.
-BROADCAST_ROW_CAP = 2_000_000
-
-
-def bounded_broadcast(frame: DataFrame, max_rows: int, cap: int = BROADCAST_ROW_CAP) -> DataFrame:
-    """Broadcast ``frame`` when its row bound ``max_rows`` is within ``cap``.
-
-    ``max_rows`` must be a bound that holds whatever the data size (it comes
-    from parameters: the top k, the kept pairs times the cardinality limit,
-    the days of the period).  Beyond the cap the frame is returned as is and
-    Spark plans a shuffle join (or broadcasts it only if its measured size
-    is small at run time).
-    """
-    return F.broadcast(frame) if max_rows <= cap else frame

@@ -140,21 +140,30 @@ def write_csv(frame: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files written by :func:`write_csv` back with a declared schema."""
-    return (
+    """Read files written by :func:`write_csv` back with a declared schema.
+
+    A quoted empty field is empty text, a bare one is NULL.
+    """
+    quoted_empty = "\u0001"
+    rows = (
         spark.read.schema(schema)
         .option("sep", ";")
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("emptyValue", quoted_empty)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == quoted_empty, "").otherwise(F.col(c)) for c in texts})
 
 
 # -- keyed merge ------------------------------------------------------------
@@ -214,6 +223,11 @@ def merge_by_key(
     so re-running the same version (a retried streaming batch) rewrites the
     same content, and a reader never sees a half-written table.
     """
+    work_dir(spark)
+    rows = rows.checkpoint()  # the rows are read twice below
+    repeated = rows.groupBy(*keys).count().where("count > 1").first()
+    if repeated:
+        raise DuplicateKey(f"rows to merge repeat a key: {repeated}")
     versions = committed_versions(spark, root)
     if version is None:
         version = (versions[-1] + 1) if versions else 1

@@ -109,13 +109,13 @@ def test_widening_keeps_nulls_of_a_matched_cell(spark):
 
 def test_coverage_example(spark):
     att = spark.createDataFrame([("s", 1, 10), ("s", 2, 0), ("s", 3, 20)], "k string, pair_id int, st bigint")
-    r = S.series_coverage(att, 30, ("k",)).first()
+    r = S.series_coverage(att, att.select("k").distinct(), 30, ("k",)).first()
     assert r["n_pairs"] == 2 and r["avg_steps"] == 15 and r["avg_steps_percent"] == 0.5
 
 
 def test_coverage_is_null_without_usable_pairs(spark):
     att = spark.createDataFrame([("s", 1, 0)], "k string, pair_id int, st bigint")
-    r = S.series_coverage(att, 30, ("k",)).first()
+    r = S.series_coverage(att, att.select("k").distinct(), 30, ("k",)).first()
     assert r["n_pairs"] == 0 and r["avg_steps"] is None and r["avg_steps_percent"] is None
 
 

@@ -31,13 +31,3 @@ def test_fact_scan_reads_only_needed_columns(spark, small_dir):
 def test_date_filter_reaches_the_scan(spark, small_dir):
     df = jobs.date_range_filter(spark, small_dir)
     assert "PushedFilters: [IsNotNull(recorded_date)" in _plan(df)
-
-
-def test_broadcast_only_within_the_row_bound(spark):
-    from segwatch.session import bounded_broadcast
-
-    df = spark.range(3)
-    assert bounded_broadcast(df, 10, cap=5) is df
-    hinted = bounded_broadcast(df, 3, cap=5)
-    joined = spark.range(100).join(hinted, "id")
-    assert "BroadcastHashJoin" in _plan(joined)
