@@ -20,6 +20,7 @@ from segwatch.functions.text import postal_region as region_of
 from segwatch.operators import cells as C
 from segwatch.operators import model as MD
 from segwatch.operators import pairs as P
+from segwatch.operators import reviews as R
 from segwatch.operators import scoring as SC
 from segwatch.operators import windows as WN
 from segwatch.operators.dimensions import derive_dimensions, dimension_expressions
@@ -49,6 +50,7 @@ from segwatch.sources import sinks
 from segwatch.sources.tables import (
     read_ae_weights,
     read_financial_risk,
+    read_risk_history,
     read_scoring_orders,
     table_path,
 )
@@ -729,3 +731,18 @@ def training_quality(spark: SparkSession, folder: str, params) -> tuple[float, f
     """Mean absolute window error of a model, and that of the all-zero reconstruction."""
     b = _build(spark, folder)
     return window_mae(WN.sequence_windows(_positioned(b)), params)
+
+
+def risk_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the risk amount in force for its account on its day."""
+    return R.risk_in_force(read_scoring_orders(spark, folder), read_risk_history(spark, folder))
+
+
+def scores_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly scores of every day rolled up to each single dimension value."""
+    return R.scores_by_dimension(scored_frame(spark, folder), KEYS)
+
+
+def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily alerts of one segment on consecutive days, joined into episodes."""
+    return R.anomaly_episodes(daily_top_anomalies(spark, folder), KEYS)

@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables and strict readers for them.
+"""Declared schemas of the raw tables and strict readers for them.
 
 A stored file whose columns or types differ from the declaration fails the
 read instead of being coerced: the footers of all files are merged (a
@@ -37,6 +37,14 @@ FINANCIAL_RISK_SCHEMA = T.StructType(
     ]
 )
 
+RISK_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("idnt_comp_fact", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("mtt_rk_12", T.DoubleType()),
+    ]
+)
+
 AE_WEIGHTS_SCHEMA = T.StructType(
     [
         T.StructField("tensor", T.StringType()),
@@ -51,6 +59,7 @@ AE_WEIGHTS_SCHEMA = T.StructType(
 DECLARED = {
     "scoring_orders": SCORING_ORDERS_SCHEMA,
     "financial_risk": FINANCIAL_RISK_SCHEMA,
+    "risk_history": RISK_HISTORY_SCHEMA,
     "ae_weights": AE_WEIGHTS_SCHEMA,
 }
 
@@ -127,6 +136,13 @@ def read_financial_risk(spark: SparkSession, folder: str, verify: bool = True) -
     )
 
 
+def read_risk_history(spark: SparkSession, folder: str, verify: bool = True) -> DataFrame:
+    """The dated risk statements per billing account, exactly as stored."""
+    return read_declared(
+        spark, table_path(folder, "risk_history"), RISK_HISTORY_SCHEMA, "risk_history", verify
+    )
+
+
 def read_ae_weights(spark: SparkSession, folder: str, verify: bool = True) -> DataFrame:
     """The saved sequence autoencoder, one row per tensor."""
     return read_declared(
