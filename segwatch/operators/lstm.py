@@ -63,12 +63,12 @@ def _layer_forward(xw: np.ndarray, u: np.ndarray, keep: bool):
     """Run one LSTM layer given the input projections ``xw`` (B, T, 4H)."""
     b, t_len, four_h = xw.shape
     h_units = four_h // 4
-    h = np.zeros((b, h_units))
-    c = np.zeros((b, h_units))
-    hs = np.empty((b, t_len, h_units))
+    h = np.zeros((b, h_units), xw.dtype)
+    c = np.zeros((b, h_units), xw.dtype)
+    hs = np.empty((b, t_len, h_units), xw.dtype)
     cache = []
     for t in range(t_len):
-        z = xw[:, t] + h @ u
+        z = xw[:, t] + h @ u if t else xw[:, t]  # the first state is zero
         i = _sigmoid(z[:, :h_units])
         f = _sigmoid(z[:, h_units : 2 * h_units])
         g = np.tanh(z[:, 2 * h_units : 3 * h_units])
@@ -86,12 +86,11 @@ def _layer_forward(xw: np.ndarray, u: np.ndarray, keep: bool):
 def _layer_backward(dhs: np.ndarray, u: np.ndarray, cache):
     """Gradients of one layer: returns (d input projections (B, T, 4H), dU)."""
     b, t_len, h_units = dhs.shape
-    dxw = np.empty((b, t_len, 4 * h_units))
-    du = np.zeros_like(u)
-    dh_next = np.zeros((b, h_units))
-    dc_next = np.zeros((b, h_units))
+    dxw = np.empty((b, t_len, 4 * h_units), u.dtype)
+    dh_next = np.zeros((b, h_units), u.dtype)
+    dc_next = np.zeros((b, h_units), u.dtype)
     for t in reversed(range(t_len)):
-        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        _, c_prev, i, f, g, o, tc = cache[t]
         dh = dhs[:, t] + dh_next
         do = dh * tc
         dc = dh * o * (1.0 - tc * tc) + dc_next
@@ -105,10 +104,10 @@ def _layer_backward(dhs: np.ndarray, u: np.ndarray, cache):
             axis=1,
         )
         dc_next = dc * f
-        du += h_prev.T @ dz
-        dh_next = dz @ u.T
+        dh_next = dz @ u.T if t else None
         dxw[:, t] = dz
-    return dxw, du
+    states = np.stack([step[0] for step in cache], axis=1)
+    return dxw, states.reshape(-1, h_units).T @ dxw.reshape(-1, 4 * h_units)
 
 
 def reconstruct(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
@@ -133,7 +132,7 @@ def mae_loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray):
     out, (enc_cache, dec_cache, code) = _forward(params, x, keep=True)
     diff = out - x
     loss = float(np.mean(np.abs(diff)))
-    d_out = np.sign(diff) / diff.size
+    d_out = np.sign(diff) / x.dtype.type(diff.size)
     dec_dxw, d_dec_u = _layer_backward(d_out, params["decoder/recurrent_kernel"], dec_cache)
     d_dec_in = dec_dxw.sum(axis=1)
     grads = {
@@ -143,7 +142,7 @@ def mae_loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray):
     }
     d_code = d_dec_in @ params["decoder/kernel"].T
     b, t_len, _ = x.shape
-    d_enc_hs = np.zeros((b, t_len, code.shape[1]))
+    d_enc_hs = np.zeros((b, t_len, code.shape[1]), x.dtype)
     d_enc_hs[:, -1] = d_code
     enc_dxw, d_enc_u = _layer_backward(d_enc_hs, params["encoder/recurrent_kernel"], enc_cache)
     grads["encoder/recurrent_kernel"] = d_enc_u
@@ -157,33 +156,35 @@ class Adam:
 
     def __init__(self, params, lr=0.01, beta1=0.9, beta2=0.999, eps=1e-7, state=None):
         self.lr, self.beta1, self.beta2, self.eps = lr, beta1, beta2, eps
-        if state is None:
-            self.m = {k: np.zeros_like(v) for k, v in params.items()}
-            self.v = {k: np.zeros_like(v) for k, v in params.items()}
-            self.t = 0
-        else:
-            self.m, self.v, self.t = state
+        m, v, self.t = state or ({}, {}, 0)
+        self.m, self.v = ({k: np.array(s[k], p.dtype) if s else np.zeros_like(p) for k, p in params.items()} for s in (m, v))
 
     def step(self, params, grads) -> None:
         self.t += 1
         b1, b2 = self.beta1, self.beta2
-        lr_t = self.lr * np.sqrt(1.0 - b2**self.t) / (1.0 - b1**self.t)
+        lr_t = self.lr * float(np.sqrt(1.0 - b2**self.t)) / (1.0 - b1**self.t)
         for k, g in grads.items():
-            self.m[k] = b1 * self.m[k] + (1.0 - b1) * g
-            self.v[k] = b2 * self.v[k] + (1.0 - b2) * (g * g)
-            params[k] -= lr_t * self.m[k] / (np.sqrt(self.v[k]) + self.eps)
+            m, v = self.m[k], self.v[k]
+            m += (1.0 - b1) * (g - m)
+            v += (1.0 - b2) * (g * g - v)
+            step = np.sqrt(v)
+            step += self.eps
+            np.divide(m, step, out=step)
+            step *= lr_t
+            params[k] -= step
 
     def state(self):
         return self.m, self.v, self.t
 
 
 def train_epochs(params, x, epochs, batch_size, lr, seed, state=None):
-    """Mini-batch Adam on windows ``x`` for ``epochs`` passes, shuffled each pass.
+    """Mini-batch Adam in single precision on windows ``x`` for ``epochs`` passes, shuffled each pass.
 
     Returns the updated parameters, the optimiser state and the mean loss of
     the last pass.
     """
-    params = {k: np.array(v, dtype=np.float64, copy=True) for k, v in params.items()}
+    params = {k: np.array(v, np.float32) for k, v in params.items()}
+    x = x.astype(np.float32)
     opt = Adam(params, lr=lr, state=state)
     rng = np.random.default_rng(seed)
     last = float("nan")

@@ -8,8 +8,8 @@ leave the executors.
 Scoring is a ``mapInArrow`` over the window table, batched across series.
 Training is data-parallel model averaging: the windows are hashed into
 shards (one partition each, sized to fit a task), and each round every shard
-runs local Adam epochs from the broadcast weights; the driver averages the
-shard weights by window count and broadcasts them for the next round.
+runs local Adam epochs from the broadcast weights; Spark averages the shard
+weights by window count, and the one mean model is broadcast for the next round.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from segwatch.operators import lstm
 from segwatch.session import work_dir
-from segwatch.settings import BATCH_SIZE, CHANNELS, ENCODER_UNITS, LEARNING_RATE, WINDOW_DAYS
+from segwatch.settings import BATCH_SIZE, CHANNELS, ENCODER_UNITS, EPOCHS, LEARNING_RATE, WINDOW_DAYS
 from segwatch.sources.tables import AE_WEIGHTS_SCHEMA
 
 GATE_ORDER = "i,f,g,o"
@@ -142,53 +142,52 @@ def reconstruct_windows(
     return src.mapInArrow(run, out_schema)
 
 
-def _shard_trainer(bc, epochs, batch_size, lr, seed_base, lag, channels):
-    def run(batches):
-        import pandas as pd
+MODEL_ROWS = "shard int, n long, step long, loss double, name string, body binary"
+FAN_IN = 32  # copies of one tensor that a task averages
 
-        frames = [b.to_pandas() for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
+
+def _shard_trainer(shared, epochs, batch_size, lr, seed, lag, channels):
+    """Local training on the one shard of a partition; yields its weights and Adam moments."""
+
+    def run(batches):
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
-        pdf = pdf.sort_values(["_shard", "_order"], kind="mergesort")
-        shard = int(pdf["_shard"].iloc[0])
-        x = np.stack(
-            [np.asarray([np.asarray(s, dtype=np.float64) for s in w]) for w in pdf["x"]]
-        ).reshape(len(pdf), lag, channels)
-        params, state = bc.value
-        trained, (m, v, t), loss = lstm.train_epochs(
-            params, x, epochs, batch_size, lr, seed_base + shard, state
-        )
-        names, vals = [], []
-        for k in lstm.PARAM_NAMES:
-            names += [f"p:{k}", f"m:{k}", f"v:{k}"]
-            vals += [trained[k].ravel(), m[k].ravel(), v[k].ravel()]
-        yield pd.DataFrame(
-            {
-                "shard": shard,
-                "n": len(pdf),
-                "step": t,
-                "loss": loss,
-                "name": names,
-                "values": [a.tolist() for a in vals],
-            }
+        rows = pa.Table.from_batches(batches).sort_by("_order")
+        x = np.concatenate([_window_array(c, lag, channels) for c in rows.column("x").chunks])
+        shard = rows.column("_shard")[0].as_py()
+        params, state = shared.value
+        trained, (m, v, step), loss = lstm.train_epochs(params, x, epochs, batch_size, lr, seed + shard, state)
+        named = {f"{kind}:{k}": t[k].tobytes() for kind, t in (("p", trained), ("m", m), ("v", v)) for k in t}
+        yield pa.RecordBatch.from_pylist(
+            [{"shard": shard, "n": len(x), "step": step, "loss": loss, "name": k, "body": b} for k, b in named.items()],
+            pa.schema([("shard", pa.int32()), ("n", pa.int64()), ("step", pa.int64()), ("loss", pa.float64()),
+                       ("name", pa.string()), ("body", pa.binary())]),
         )
 
     return run
 
 
-_SHARD_ARROW = pa.schema(
-    [
-        ("shard", pa.int32()),
-        ("n", pa.int64()),
-        ("step", pa.int64()),
-        ("loss", pa.float64()),
-        ("name", pa.string()),
-        ("values", pa.list_(pa.float64())),
-    ]
-)
+def _mean(rows: pa.Table) -> pa.Table:
+    """One tensor averaged over its copies by their windows."""
+    copies = sorted(rows.to_pylist(), key=lambda r: r["shard"])
+    n = sum(r["n"] for r in copies)
+    body = sum(np.frombuffer(r["body"], np.float32).astype(float) * (r["n"] / n) for r in copies)
+    mean = copies[0] | {
+        "shard": copies[0]["shard"] // FAN_IN, "n": n, "step": max(r["step"] for r in copies),
+        "loss": sum(r["loss"] * r["n"] for r in copies) / n, "body": body.astype(np.float32).tobytes(),
+    }
+    return pa.Table.from_pylist([mean], rows.select(list(mean)).schema)
+
+
+def average_models(models: DataFrame, shards: int) -> DataFrame:
+    """The mean of all shards' tensors, in levels of ``FAN_IN`` copies, so that one model is left."""
+    while True:
+        group = F.floor(F.col("shard") / FAN_IN)
+        models = models.groupBy("name", group.alias("_group")).applyInArrow(_mean, MODEL_ROWS)
+        shards = -(-shards // FAN_IN)
+        if shards == 1:
+            return models
 
 
 def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) -> DataFrame:
@@ -203,12 +202,11 @@ def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) ->
 def fit_sequence_model(
     windows: DataFrame,
     units: int = ENCODER_UNITS,
-    epochs: int = 200,
+    epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
     lr: float = LEARNING_RATE,
-    local_epochs: int = 1,
-    rows_per_shard: int = 4000,
-    max_shards: int = 32,
+    local_epochs: int = 10,
+    rows_per_shard: int = 2000,
     seed: int = 0,
     order: tuple[str, ...] = ("series_id", "start_pos"),
     lag: int = WINDOW_DAYS,
@@ -217,59 +215,36 @@ def fit_sequence_model(
 ) -> tuple[dict[str, np.ndarray], list[float]]:
     """Train the autoencoder to reproduce its input windows under mean absolute error.
 
-    ``epochs`` passes in total, run as rounds of ``local_epochs`` per shard,
-    with the shard weights and Adam moments averaged by window count after
-    every round.  The shard count follows the data (``rows_per_shard``) up
-    to ``max_shards``, which bounds what reaches the driver to max_shards
-    copies of the fixed-size model and its Adam moments.  The sharded windows are
-    checkpointed to the shared checkpoint folder, because every round
-    re-reads them.  Returns the weights and the mean loss of each round.
+    ``epochs`` passes in total, run as rounds of ``local_epochs`` per shard.
+    After every round Spark averages the shard weights and Adam moments by
+    window count, so one model reaches the driver however many shards there
+    are.  The shard count follows the data (``rows_per_shard``).  The sharded
+    windows are checkpointed to the shared checkpoint folder, because every
+    round re-reads them.  Returns the weights and the mean loss of each round.
     """
     spark = windows.sparkSession
     ship_with_tasks()
     work_dir(spark)
+    windows = windows.select("x", *order).checkpoint()  # counted, then dealt out
     n_windows = windows.count()
     params = init or lstm.init_params(units, channels, seed)
     if n_windows == 0:
         return params, []
-    n_shards = min(max_shards, max(1, -(-n_windows // rows_per_shard)))
-    sharded = shard_windows(windows, n_shards, order).checkpoint(eager=True)
-    state = None
-    losses = []
-    rounds = max(1, -(-epochs // local_epochs))
-    out_schema = (
-        "shard int, n long, step long, loss double, name string, values array<double>"
-    )
-    for r in range(rounds):
-        bc = spark.sparkContext.broadcast((params, state))
+    n_shards = -(-n_windows // rows_per_shard)
+    sharded = shard_windows(windows, n_shards, order).checkpoint()
+    shapes = lstm.param_shapes(units, channels)
+    state, losses = None, []
+    for first in range(0, epochs, local_epochs):
+        shared = spark.sparkContext.broadcast((params, state))
         run = _shard_trainer(
-            bc, min(local_epochs, epochs - r * local_epochs), batch_size, lr,
-            seed * 1_000_003 + r * 7919, lag, channels,
+            shared, min(local_epochs, epochs - first), batch_size, lr, seed * 1_000_003 + first * 7919, lag, channels
         )
-        parts = sharded.mapInArrow(
-            lambda it, run=run: (
-                pa.RecordBatch.from_pandas(df, schema=_SHARD_ARROW, preserve_index=False)
-                for df in run(it)
-            ),
-            out_schema,
-        ).collect()
-        bc.unpersist()
-        total = float(sum(row["n"] for row in parts if row["name"] == f"p:{lstm.PARAM_NAMES[0]}"))
-        acc: dict[str, np.ndarray] = {}
-        step, loss = 0, 0.0
-        for row in parts:
-            w = row["n"] / total
-            vec = np.asarray(row["values"], dtype=np.float64) * w
-            acc[row["name"]] = acc.get(row["name"], 0.0) + vec
-            if row["name"] == f"p:{lstm.PARAM_NAMES[0]}":
-                step = max(step, int(row["step"]))
-                loss += w * float(row["loss"])
-        shapes = lstm.param_shapes(units, channels)
-        params = {k: acc[f"p:{k}"].reshape(shapes[k]) for k in lstm.PARAM_NAMES}
-        state = (
-            {k: acc[f"m:{k}"].reshape(shapes[k]) for k in lstm.PARAM_NAMES},
-            {k: acc[f"v:{k}"].reshape(shapes[k]) for k in lstm.PARAM_NAMES},
-            step,
+        rows = {r["name"]: r for r in average_models(sharded.mapInArrow(run, MODEL_ROWS), n_shards).collect()}
+        shared.unpersist()
+        params, m, v = (
+            {k: np.frombuffer(rows[f"{kind}:{k}"]["body"], np.float32).reshape(shapes[k]) for k in shapes} for kind in "pmv"
         )
-        losses.append(loss)
-    return params, losses
+        last = rows[f"p:{lstm.PARAM_NAMES[0]}"]
+        state = (m, v, last["step"])
+        losses.append(last["loss"])
+    return {k: p.astype(float) for k, p in params.items()}, losses

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwatch.settings import SERIES_KEYS
@@ -59,3 +59,39 @@ def anomaly_episodes(listed: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) ->
         F.avg("mse_auto").alias("mean_mse"),
     )
     return episodes.drop("_run")
+
+
+def pair_moves(shares: DataFrame, flagged: DataFrame, pairs: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """How far each pair cell of a flagged segment-day lies from the segment's own history.
+
+    ``shares`` are the standardised shares of every series, day and pair,
+    ``flagged`` names days by ``series_id``, ``pairs`` the dimensions by
+    ``pair_id``.  ``move`` is the larger of the two standardised shares in
+    absolute terms, so that a fall counts like a rise; rank 1 moved most.
+    """
+    usual = shares.groupBy("series_id", "pair_id").agg(F.avg("fs").alias("fs_usual"), F.avg("fp").alias("fp_usual"))
+    rows = shares.join(flagged, ["series_id", "day"]).join(usual, ["series_id", "pair_id"])
+    rows = rows.join(pairs.select("pair_id", "col_1", "col_2"), "pair_id")
+    value = _values(keys)
+    move = F.greatest(F.abs("fs_n"), F.abs("fp_n"))
+    order = Window.partitionBy("series_id", "day").orderBy(F.round("move", 9).desc_nulls_last(), "pair_id")
+    return rows.withColumn("move", move).select(
+        *keys, "day", "pair_id", "col_1", "col_2", value[F.col("col_1")].alias("val_1"), value[F.col("col_2")].alias("val_2"),
+        "fs", "fp", "fs_usual", "fp_usual", "fs_n", "fp_n", "move", F.row_number().over(order).cast("int").alias("rank"),
+    )
+
+
+def _values(names: tuple[str, ...]) -> Column:
+    return F.create_map(*[x for k in names for x in (F.lit(k), F.col(k))])
+
+
+def cell_orders(facts: DataFrame, moves: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """The orders of the cell that moved most on each flagged segment-day; a shared cell is taken once."""
+    cells = moves.where("rank = 1 AND move IS NOT NULL").select("day", "pair_id", "col_1", "col_2", "val_1", "val_2").distinct()
+    orders = facts.select(
+        "day", "order_id", "recorded_date", "total_price_ttc", "idnt_comp_fact", _values(keys).alias("_values")
+    )
+    inside = (F.col("_values")[F.col("col_1")] == F.col("val_1")) & (F.col("_values")[F.col("col_2")] == F.col("val_2"))
+    return orders.join(cells, "day").where(inside).select(
+        "day", "pair_id", "val_1", "val_2", "order_id", "recorded_date", "total_price_ttc", "idnt_comp_fact"
+    )

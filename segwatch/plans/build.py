@@ -9,6 +9,7 @@ because the kept pairs decide which columns the later plans read.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,6 +159,16 @@ class PanelBuild:
     def active_days(self) -> DataFrame:
         return C.pair_active_days(self.partials)
 
+    def over(self, start: dt.date, end: dt.date) -> "PanelBuild":
+        """The same pairs and top series with a panel over other days, both ends inclusive."""
+        if end < start:
+            raise ValueError(f"the period ends on {end}, before it starts on {start}")
+        other = copy(self)
+        other.__dict__ |= {"partials": self.partials, "top": self.top, "start": start, "end": end}
+        for name in ("grid", "widened_daily", "shares", "panel", "coverage"):
+            other.__dict__.pop(name, None)
+        return other
+
     # -- series -----------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:

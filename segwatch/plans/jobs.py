@@ -24,6 +24,8 @@ from segwatch.operators import reviews as R
 from segwatch.operators import scoring as SC
 from segwatch.operators import windows as WN
 from segwatch.operators.dimensions import derive_dimensions, dimension_expressions
+from segwatch.operators.feed import latest_versions
+from segwatch.operators.panel import widen_cells
 from segwatch.operators.preprocess import (
     channel_means as _channel_means,
     global_detrend as _global_detrend,
@@ -35,13 +37,12 @@ from segwatch.operators.preprocess import (
 from segwatch.operators.series import coverage_histogram as histogram_of
 from segwatch.operators.series import null_safe_on, series_order
 from segwatch.plans.build import PanelBuild
-from segwatch.plans.score import SCORE_COLUMNS, residual_rows, scored_days, window_mae
-from segwatch.session import literal_frame, run_dir
+from segwatch.plans.score import SCORE_COLUMNS, residual_rows, scored_days, window_errors
+from segwatch.session import run_dir
 from segwatch.settings import (
-    BATCH_SIZE,
     DIMENSIONS,
     ENCODER_UNITS,
-    LEARNING_RATE,
+    EPOCHS,
     SERIES_KEYS,
     WINDOW_DAYS,
     period_days,
@@ -50,6 +51,7 @@ from segwatch.sources import sinks
 from segwatch.sources.tables import (
     read_ae_weights,
     read_financial_risk,
+    read_order_feed,
     read_risk_history,
     read_scoring_orders,
     table_path,
@@ -583,75 +585,52 @@ def write_results_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the model with its settings, reload it and compare every tensor."""
-    import numpy as np
-
-    params = _saved_params(spark, folder)
+    given = read_ae_weights(spark, folder)
     path = f"{run_dir(spark, 'model_roundtrip')}/model"
-    sinks.save_model(spark, params, path, WINDOW_DAYS)
-    back, _ = sinks.load_model(spark, path)
-    rows = [
-        (
-            name,
-            [int(s) for s in back[name].shape],
-            int(back[name].size),
-            float(np.max(np.abs(back[name] - params[name]))) if back[name].size else 0.0,
-        )
-        for name in MD.lstm.PARAM_NAMES
-    ]
-    schema = T.StructType(
-        [
-            T.StructField("tensor", T.StringType()),
-            T.StructField("shape", T.ArrayType(T.IntegerType())),
-            T.StructField("n_values", T.LongType()),
-            T.StructField("max_abs_diff", T.DoubleType()),
-        ]
-    )
-    return literal_frame(spark, rows, schema)
-
-
-def _train(
-    spark: SparkSession, folder: str, epochs: int, units: int, local_epochs: int, seed: int,
-    rows_per_shard: int = 2000,
-):
-    b = _build(spark, folder)
-    windows = WN.sequence_windows(_positioned(b)).checkpoint(eager=True)
-    params, losses = MD.fit_sequence_model(
-        windows, units=units, epochs=epochs, batch_size=BATCH_SIZE, lr=LEARNING_RATE,
-        local_epochs=local_epochs, seed=seed, rows_per_shard=rows_per_shard,
+    sinks.save_model(spark, MD.load_params(given), path, WINDOW_DAYS)
+    back = sinks.stored_weights(spark, path).select("tensor", "shape", F.col("values").alias("back"))
+    gaps = F.zip_with("back", "values", lambda a, b: F.abs(a.cast("double") - b))
+    return back.join(given.select("tensor", "values"), "tensor").select(
+        "tensor", "shape", F.size("back").cast("bigint").alias("n_values"), F.coalesce(F.array_max(gaps), F.lit(0.0)).alias("max_abs_diff")
     )
-    return b, windows, params, losses
 
 
 def fit_sequence_model(
-    spark: SparkSession, folder: str, epochs: int = 4, units: int = ENCODER_UNITS,
-    local_epochs: int = 2, seed: int = 0,
+    spark: SparkSession, folder: str, epochs: int = EPOCHS, units: int = ENCODER_UNITS, seed: int = 0
 ) -> DataFrame:
-    """Train the autoencoder on all residual windows and return its weights table.
-
-    The default here is a short run (4 epochs); the library's
-    :func:`segwatch.operators.model.fit_sequence_model` defaults to 200.
-    """
-    _, _, params, _ = _train(spark, folder, epochs, units, local_epochs, seed)
+    """Train the autoencoder on all residual windows and return its weights table."""
+    windows = WN.sequence_windows(_positioned(_build(spark, folder)))
+    params, _ = MD.fit_sequence_model(windows, units=units, epochs=epochs, seed=seed)
     return MD.weights_frame(spark, params)
 
 
 def train_autoencoder(
-    spark: SparkSession, folder: str, epochs: int = 4, units: int = ENCODER_UNITS,
-    local_epochs: int = 2, seed: int = 0,
+    spark: SparkSession, folder: str, epochs: int = EPOCHS, units: int = ENCODER_UNITS, seed: int = 0
 ) -> DataFrame:
     """Train, save the model, score every series-day in sample and export the scores as text."""
-    b, windows, params, _ = _train(spark, folder, epochs, units, local_epochs, seed)
+    b = _build(spark, folder)
+    rows = _positioned(b).checkpoint()  # trained on, then scored
+    params, _ = MD.fit_sequence_model(WN.sequence_windows(rows), units=units, epochs=epochs, seed=seed)
     out = run_dir(spark, "train_autoencoder")
     sinks.save_model(spark, params, f"{out}/model", WINDOW_DAYS)
     saved, _ = sinks.load_model(spark, f"{out}/model")
-    scored = b.with_keys(scored_days(_positioned(b), saved)).select(
-        *KEYS, "day", *sinks.RESULT_METRICS
-    )
+    scored = b.with_keys(scored_days(rows, saved)).select(*KEYS, "day", *sinks.RESULT_METRICS)
     stored = sinks.write_stage(scored, f"{out}/scores", unique=["day", *KEYS])
     sinks.write_csv(stored, f"{out}/scores_csv")
     return stored
 
 
+def validate_autoencoder(
+    spark: SparkSession, folder: str, first_held_out: int = 290, epochs: int = EPOCHS, units: int = ENCODER_UNITS,
+    seed: int = 0,
+) -> DataFrame:
+    """Error of a model trained on the earlier windows only, on those and on the later ones."""
+    windows = WN.sequence_windows(_positioned(_build(spark, folder))).checkpoint()
+    early = F.col("start_pos") < first_held_out
+    params, _ = MD.fit_sequence_model(windows.where(early), units=units, epochs=epochs, seed=seed)
+    return window_errors(windows.withColumn("part", F.when(early, "train").otherwise("holdout")), params, "part")
+
+
 # -- data checks ---------------------------------------------------------------
 
 
@@ -727,12 +706,6 @@ def _stream_result(spark: SparkSession, sink: str, cols: list[str]) -> DataFrame
     return table.select(*cols)
 
 
-def training_quality(spark: SparkSession, folder: str, params) -> tuple[float, float]:
-    """Mean absolute window error of a model, and that of the all-zero reconstruction."""
-    b = _build(spark, folder)
-    return window_mae(WN.sequence_windows(_positioned(b)), params)
-
-
 def risk_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the risk amount in force for its account on its day."""
     return R.risk_in_force(read_scoring_orders(spark, folder), read_risk_history(spark, folder))
@@ -746,3 +719,50 @@ def scores_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily alerts of one segment on consecutive days, joined into episodes."""
     return R.anomaly_episodes(daily_top_anomalies(spark, folder), KEYS)
+
+
+def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per order of the feed; orders with conflicting last versions go to quarantine."""
+    feed = read_order_feed(spark, folder, verify=True)
+    latest = latest_versions(feed)
+    out = run_dir(spark, "ingest_order_feed")
+    latest = sinks.write_stage(latest, f"{out}/latest")
+    disputed = latest.where("n_latest > 1").select("order_id")
+    sinks.write_stage(feed.join(disputed, "order_id", "left_semi").select(*feed.columns), f"{out}/quarantine")
+    return sinks.write_stage(latest.where("n_latest = 1").drop("n_latest"), f"{out}/orders")
+
+
+def pair_share_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each pair cell of every flagged segment-day lies from the segment's own history."""
+    b = _build(spark, folder)
+    loaded = b.load_series().checkpoint()  # scored, and explained
+    flagged = SC.daily_top(b.with_keys(scored_days(residual_rows(loaded), _saved_params(spark, folder))))
+    ids = b.top.select(F.col("rank").alias("series_id"), *KEYS)
+    named = flagged.join(ids, null_safe_on(flagged, ids, SERIES_KEYS)).select("series_id", "day")
+    return R.pair_moves(_series_zscore(loaded), named, b.pairs_frame)
+
+
+def flagged_cell_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders behind the pair cell that moved most on each flagged segment-day."""
+    return R.cell_orders(derive_dimensions(read_scoring_orders(spark, folder)), pair_share_drilldown(spark, folder))
+
+
+def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all 13 measures of every segment's pair cells, per day and over all time; returns the daily table."""
+    b = _build(spark, folder)
+    out = run_dir(spark, "build_feature_tables")
+    sinks.write_stage(widen_cells(b.catalog, b.stats, b.model_pairs, C.MEASURES, KEYS, by_day=False), f"{out}/overall")
+    daily = widen_cells(b.grid, b.daily_stats, b.model_pairs, C.MEASURES, [*KEYS, "day"], by_day=True)
+    return sinks.write_stage(daily, f"{out}/daily")
+
+
+def score_chosen_period(
+    spark: SparkSession, folder: str, date_min: dt.date = dt.date(2025, 6, 1), date_max: dt.date | None = dt.date(2026, 1, 31)
+) -> DataFrame:
+    """Score every top series on the days of any period, up to today if ``date_max`` is None."""
+    b = _build(spark, folder).over(date_min, date_max or dt.date.today())
+    scored = b.with_keys(scored_days(_positioned(b), _saved_params(spark, folder))).select(*KEYS, *SCORE_COLUMNS)
+    out = run_dir(spark, "score_chosen_period")
+    stored = sinks.write_stage(scored, f"{out}/scores")
+    sinks.write_results_table(stored, f"{out}/results")
+    return stored

@@ -33,18 +33,12 @@ SCORE_COLUMNS = (
 )
 
 
-def window_mae(windows: DataFrame, params: dict[str, np.ndarray]) -> tuple[float, float]:
-    """Mean absolute reconstruction error over all windows, and that of an all-zero reconstruction."""
+def window_errors(windows: DataFrame, params: dict[str, np.ndarray], *groups: str) -> DataFrame:
+    """Per group: windows, mean absolute reconstruction error, and that of an all-zero reconstruction."""
     recon = MD.reconstruct_windows(windows, params, keep=("series_id", "start_pos"))
-    both = windows.select("series_id", "start_pos", "x").join(recon, ["series_id", "start_pos"])
-    flat_x = F.flatten("x")
-    flat_r = F.flatten("recon")
-    err = F.aggregate(
-        F.zip_with(flat_x, flat_r, lambda a, b: F.abs(a - b)), F.lit(0.0), lambda acc, v: acc + v
+    both = windows.select("series_id", "start_pos", "x", *groups).join(recon, ["series_id", "start_pos"])
+    x, y = F.flatten("x"), F.flatten("recon")
+    errors = F.zip_with(x, y, lambda a, b: F.struct(F.abs(a - b).alias("gap"), F.abs(a).alias("size")))
+    return both.select(*groups, F.posexplode(errors)).groupBy(*groups).agg(
+        F.count_if(F.col("pos") == 0).alias("n_windows"), F.avg("col.gap").alias("mae"), F.avg("col.size").alias("zero_mae")
     )
-    base = F.aggregate(F.transform(flat_x, lambda a: F.abs(a)), F.lit(0.0), lambda acc, v: acc + v)
-    row = both.agg(F.sum(err), F.sum(base), F.sum(F.size(flat_x))).first()
-    n = row[2] or 0
-    if not n:
-        return float("nan"), float("nan")
-    return row[0] / n, row[1] / n

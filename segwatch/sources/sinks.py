@@ -261,11 +261,15 @@ def save_model(
     ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/settings")
 
 
+def stored_weights(spark: SparkSession, path: str) -> DataFrame:
+    """The weights table of a model saved by :func:`save_model`."""
+    return spark.read.parquet(f"{path}/weights")
+
+
 def load_model(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray], dict]:
     """Reload a model saved by :func:`save_model`: tensors and settings."""
     settings = spark.read.parquet(f"{path}/settings").first().asDict()
-    weights = spark.read.parquet(f"{path}/weights")
-    params = params_from_rows(weights.collect())
+    params = params_from_rows(stored_weights(spark, path).collect())
     if params["encoder/recurrent_kernel"].shape[0] != settings["units"]:
         raise ValueError("stored settings do not match the stored tensors")
     return params, settings

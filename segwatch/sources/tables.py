@@ -64,6 +64,9 @@ DECLARED = {
 }
 
 
+ORDER_FEED_SCHEMA = T.StructType([*SCORING_ORDERS_SCHEMA.fields, T.StructField("arrived_at", T.TimestampNTZType())])
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -128,6 +131,11 @@ def read_scoring_orders(spark: SparkSession, folder: str, verify: bool = True) -
     )
 
 
+def read_order_feed(spark: SparkSession, folder: str, verify: bool = True) -> DataFrame:
+    """Later order records with their time of arrival, exactly as stored."""
+    return read_declared(spark, table_path(folder, "order_feed"), ORDER_FEED_SCHEMA, "order_feed", verify)
+
+
 def read_financial_risk(spark: SparkSession, folder: str, verify: bool = True) -> DataFrame:
     """The signed 12-month risk per billing account, exactly as stored."""
     return read_declared(

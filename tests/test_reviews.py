@@ -50,3 +50,31 @@ def test_consecutive_alerts_are_one_episode(spark):
     assert {k: r["n_days"] for k, r in rows.items()} == {(None, day(3)): 3, (None, day(7)): 1, ("x", day(4)): 1}
     first = rows[None, day(3)]
     assert (first["end_day"], first["peak_day"], first["peak_mse"]) == (day(5), day(4), 5.0)
+
+
+def test_pair_moves_rank_falls_like_rises(spark):
+    shares = spark.createDataFrame(
+        [(1, "WEB", None, day(1), 7, 0.1, None, -4.0, 1.0), (1, "WEB", None, day(2), 7, 0.3, 0.5, 1.0, None),
+         (1, "WEB", None, day(1), 8, 0.2, 0.2, 4.0, 0.0), (1, "WEB", None, day(1), 9, None, None, None, None)],
+        "series_id int, a string, b string, day date, pair_id int, fs double, fp double, fs_n double, fp_n double",
+    )
+    flagged = spark.createDataFrame([(1, day(1))], "series_id int, day date")
+    pairs = spark.createDataFrame([(7, "a", "b"), (8, "b", "a"), (9, "a", "b")], "pair_id int, col_1 string, col_2 string")
+    rows = sorted(reviews.pair_moves(shares, flagged, pairs, ("a", "b")).collect(), key=lambda r: r["rank"])
+    assert [(r["pair_id"], r["move"], r["val_1"], r["val_2"]) for r in rows] == [
+        (7, 4.0, "WEB", None), (8, 4.0, None, "WEB"), (9, None, "WEB", None)
+    ]
+    assert (rows[0]["fs_usual"], rows[0]["fp_usual"]) == (0.2, 0.5)
+
+
+def test_orders_of_the_cell_that_moved_most(spark):
+    moves = spark.createDataFrame(
+        [(day(1), 7, "a", "b", "WEB", "x", 3.0, 1), (day(1), 7, "a", "b", "WEB", "x", 3.0, 1),
+         (day(1), 8, "a", "b", "APP", "x", 2.0, 2), (day(2), 7, "a", "b", "WEB", None, 1.0, 1), (day(3), 7, "a", "b", "WEB", "x", None, 1)],
+        "day date, pair_id int, col_1 string, col_2 string, val_1 string, val_2 string, move double, rank int",
+    )
+    facts = spark.createDataFrame(
+        [(1, day(1), "WEB", "x"), (1, day(1), "WEB", "x"), (2, day(1), "APP", "x"), (3, day(2), "WEB", None), (4, day(3), "WEB", "x")],
+        "order_id long, day date, a string, b string",
+    ).selectExpr("*", "CAST(day AS timestamp_ntz) AS recorded_date", "1.5 AS total_price_ttc", "'A' AS idnt_comp_fact")
+    assert [r["order_id"] for r in reviews.cell_orders(facts, moves, ("a", "b")).collect()] == [1, 1]

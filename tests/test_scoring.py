@@ -7,10 +7,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from segwatch.operators import lstm
 from segwatch.operators import model as MD
 from segwatch.plans import jobs
+from segwatch.plans.score import window_errors
 from segwatch.sources.tables import read_ae_weights
 
 KEYS = list(jobs.KEYS)
@@ -110,9 +112,10 @@ def test_quantiles_are_scores_of_the_right_rank(spark, small_dir, expected):
 
 
 def test_training_beats_the_zero_reconstruction(spark, small_dir):
-    weights = jobs.fit_sequence_model(spark, small_dir, epochs=2, units=32, local_epochs=1)
+    weights = jobs.fit_sequence_model(spark, small_dir, epochs=2, units=32)
     assert weights.count() == 6
     params = MD.params_from_rows(weights.collect())
     assert all(np.isfinite(v).all() for v in params.values())
-    err, base = jobs.training_quality(spark, small_dir, params)
-    assert err < base
+    windows = jobs.sequence_windows(spark, small_dir).withColumn("series_id", F.monotonically_increasing_id()).checkpoint()
+    errors = window_errors(windows, params).first()
+    assert errors["n_windows"] == windows.count() and errors["mae"] < errors["zero_mae"]
