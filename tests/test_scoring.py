@@ -119,3 +119,10 @@ def test_training_beats_the_zero_reconstruction(spark, small_dir):
     windows = jobs.sequence_windows(spark, small_dir).withColumn("series_id", F.monotonically_increasing_id()).checkpoint()
     errors = window_errors(windows, params).first()
     assert errors["n_windows"] == windows.count() and errors["mae"] < errors["zero_mae"]
+
+
+def test_validation_trains_on_the_earlier_windows_only(spark, small_dir):
+    rows = {r["part"]: r for r in jobs.validate_autoencoder(spark, small_dir, epochs=2, units=32).collect()}
+    per_series = {part: r["n_windows"] / 200 for part, r in rows.items()}
+    assert per_series == {"train": 58, "holdout": 15}  # 73 windows of 5 days, 58 of them before day 290
+    assert rows["train"]["mae"] < rows["train"]["zero_mae"] and np.isfinite(rows["holdout"]["mae"])
