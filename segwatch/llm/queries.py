@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from segwatch.llm import (
     class_lm,
     cotraining,
+    curriculum,
     decontaminate,
+    divergence,
+    fill_middle,
     histogram_sort,
     multi_index,
     packing,
@@ -29,6 +32,8 @@ from segwatch.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
+#: Weights of the sources, in turn, over three equally long phases of training; their means are 3, 1 and 2.
+SCHEDULES = ((4, 3, 2), (1, 1, 1), (1, 2, 3))
 
 
 def _tokenizer() -> str:
@@ -111,6 +116,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that stand out most in each."""
+    return divergence.divergence(table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a curriculum over all sources takes, in order of first use."""
+    uses = curriculum.training_order(table(spark, folder, "documents"), SCHEDULES, curriculum.word_count("text"))
+    return uses.where("use = 0").select("doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for filling in its middle, with digests of both texts."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(text.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
     return cotraining.keep_good(docs, table(spark, folder, "labels"))
