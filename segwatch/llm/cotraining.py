@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def meta_view(fields: tuple) -> np.ndarray:
             row[hash((n, size)) % BUCKETS] = 1
             row[BUCKETS] += np.log1p(abs(value)) / 10
         else:
-            row[sum((n + 1) * 31**k * c for k, c in enumerate(str(value).encode()[:64])) % BUCKETS] = 1
+            row[xxhash.xxh64_intdigest(str(value).encode(), n) % BUCKETS] = 1
     return row
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,8 @@ class WordEncoder:
 
     def __init__(self, path: str, most_words: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.loose = "|".join([_LOOSE, *added])
         self.most_words = most_words
         self._forget()
 
@@ -56,7 +58,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each (null: none)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, _LOOSE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.loose).to_numpy(zero_copy_only=False)
         cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         starts = cut.offsets.to_numpy()
         words = cut.flatten()
