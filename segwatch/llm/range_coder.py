@@ -18,7 +18,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"TKR1"
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 MOST_ID = (1 << 18) - 2
 
 _TOTAL = 14  # probabilities are multiples of 2**-14
