@@ -13,14 +13,14 @@ import argparse
 import inspect
 import sys
 
-from segwatch.plans import jobs
+from segwatch.plans import detectors, increments, jobs
 
 
 def available_jobs() -> dict:
     """Job name -> function of (spark, folder)."""
     out = {}
-    for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != jobs.__name__:
+    for name, fn in [(name, fn) for module in (jobs, increments, detectors) for name, fn in vars(module).items()]:
+        if name.startswith("_") or not callable(fn) or not getattr(fn, "__module__", "").startswith("segwatch.plans."):
             continue
         params = list(inspect.signature(fn).parameters.values())
         rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])

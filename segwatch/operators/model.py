@@ -14,6 +14,8 @@ weights by window count, and the one mean model is broadcast for the next round.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segwatch.operators import lstm
-from segwatch.session import work_dir
+from segwatch.session import path_exists, work_dir
 from segwatch.settings import BATCH_SIZE, CHANNELS, ENCODER_UNITS, EPOCHS, LEARNING_RATE, WINDOW_DAYS
 from segwatch.sources.tables import AE_WEIGHTS_SCHEMA
 
 GATE_ORDER = "i,f,g,o"
 
 
-def ship_with_tasks() -> None:
-    """Pickle this module and the LSTM module by value into the tasks that use them.
+def ship_with_tasks(*others: str) -> None:
+    """Pickle this module, the LSTM module and ``others`` by value into the tasks that use them.
 
     Executors then need NumPy and PyArrow but not this package installed.
     """
@@ -37,8 +39,8 @@ def ship_with_tasks() -> None:
 
     from pyspark import cloudpickle
 
-    for module in (lstm, sys.modules[__name__]):
-        cloudpickle.register_pickle_by_value(module)
+    for name in (lstm.__name__, __name__, *others):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
 def params_from_rows(rows) -> dict[str, np.ndarray]:
@@ -199,6 +201,39 @@ def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) ->
     )
 
 
+ROUND_ROWS = (
+    "epoch int, shards int, windows string, name string, step long, loss double, shape array<int>, body binary"
+)
+
+
+def _store_round(spark: SparkSession, path: str, head: tuple, params: dict, state: tuple, loss: float) -> None:
+    """Add what later rounds depend on: weights, Adam moments and step, and where the windows are.
+
+    It is one file, which Spark moves into the table when it is complete, so a
+    stop while it is written leaves the round before as the last one.
+    """
+    tensors = {f"{kind}:{k}": t[k] for kind, t in zip("pmv", (params, *state[:2])) for k in t}
+    rows = [
+        (*head, name, int(state[2]), float(loss), [int(n) for n in t.shape], np.asarray(t, np.float32).tobytes())
+        for name, t in tensors.items()
+    ]
+    spark.createDataFrame(rows, ROUND_ROWS).coalesce(1).write.mode("append").parquet(f"{path}/rounds")
+
+
+def _last_round(spark: SparkSession, path: str) -> tuple | None:
+    """``(epoch, shards, windows, params, state, loss)`` of the last stored round, if any."""
+    if not path_exists(spark, f"{path}/rounds"):
+        return None
+    rounds = spark.read.schema(ROUND_ROWS).parquet(f"{path}/rounds")
+    last = rounds.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return None
+    rows = rounds.where(F.col("epoch") == last).collect()  # one model
+    tensors = {r["name"]: np.frombuffer(r["body"], np.float32).reshape(r["shape"]) for r in rows}
+    params, m, v = ({k[2:]: t for k, t in tensors.items() if k.startswith(f"{kind}:")} for kind in "pmv")
+    return last, rows[0]["shards"], rows[0]["windows"], params, (m, v, rows[0]["step"]), rows[0]["loss"]
+
+
 def fit_sequence_model(
     windows: DataFrame,
     units: int = ENCODER_UNITS,
@@ -212,6 +247,8 @@ def fit_sequence_model(
     lag: int = WINDOW_DAYS,
     channels: int = CHANNELS,
     init: dict[str, np.ndarray] | None = None,
+    progress: str | None = None,
+    stop_after: int | None = None,
 ) -> tuple[dict[str, np.ndarray], list[float]]:
     """Train the autoencoder to reproduce its input windows under mean absolute error.
 
@@ -221,30 +258,46 @@ def fit_sequence_model(
     are.  The shard count follows the data (``rows_per_shard``).  The sharded
     windows are checkpointed to the shared checkpoint folder, because every
     round re-reads them.  Returns the weights and the mean loss of each round.
+
+    With ``progress``, a folder of this training alone, every round is stored
+    there.  The same call after an interruption then goes on from the last
+    round, on the stored windows, and ends with the same weights.
+    ``stop_after`` ends this call early, after so many epochs in all.
     """
     spark = windows.sparkSession
     ship_with_tasks()
     work_dir(spark)
-    windows = windows.select("x", *order).checkpoint()  # counted, then dealt out
-    n_windows = windows.count()
-    params = init or lstm.init_params(units, channels, seed)
-    if n_windows == 0:
-        return params, []
-    n_shards = -(-n_windows // rows_per_shard)
-    sharded = shard_windows(windows, n_shards, order).checkpoint()
+    done, state = 0, None
+    last = _last_round(spark, progress) if progress else None
+    if last:
+        done, n_shards, kept, params, state, _ = last
+        sharded = spark.read.parquet(kept).repartitionById(n_shards, F.col("_shard")).checkpoint()
+    else:
+        windows = windows.select("x", *order).checkpoint()  # counted, then dealt out
+        n_windows = windows.count()
+        params = init or lstm.init_params(units, channels, seed)
+        if n_windows == 0:
+            return params, []
+        n_shards = -(-n_windows // rows_per_shard)
+        sharded = shard_windows(windows, n_shards, order).checkpoint()
+        kept = ""
+        if progress:
+            kept = f"{progress}/windows-{uuid.uuid4().hex}"  # a try that broke off may have left some
+            sharded.write.parquet(kept)
     shapes = lstm.param_shapes(units, channels)
-    state, losses = None, []
-    for first in range(0, epochs, local_epochs):
+    losses = []
+    for first in range(done, min(epochs, stop_after or epochs), local_epochs):
         shared = spark.sparkContext.broadcast((params, state))
-        run = _shard_trainer(
-            shared, min(local_epochs, epochs - first), batch_size, lr, seed * 1_000_003 + first * 7919, lag, channels
-        )
+        now = min(local_epochs, epochs - first)
+        run = _shard_trainer(shared, now, batch_size, lr, seed * 1_000_003 + first * 7919, lag, channels)
         rows = {r["name"]: r for r in average_models(sharded.mapInArrow(run, MODEL_ROWS), n_shards).collect()}
         shared.unpersist()
         params, m, v = (
             {k: np.frombuffer(rows[f"{kind}:{k}"]["body"], np.float32).reshape(shapes[k]) for k in shapes} for kind in "pmv"
         )
-        last = rows[f"p:{lstm.PARAM_NAMES[0]}"]
-        state = (m, v, last["step"])
-        losses.append(last["loss"])
+        best = rows[f"p:{lstm.PARAM_NAMES[0]}"]
+        state = (m, v, best["step"])
+        losses.append(best["loss"])
+        if progress:
+            _store_round(spark, progress, (first + now, n_shards, kept), params, state, best["loss"])
     return {k: p.astype(float) for k, p in params.items()}, losses

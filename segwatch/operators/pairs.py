@@ -65,6 +65,19 @@ def explode_pairs(frame: DataFrame, pairs: list[tuple[int, str, str]], carry: li
     )
 
 
+def narrow_dimensions(
+    facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS, limit: int = CARDINALITY_LIMIT
+) -> tuple[str, ...]:
+    """Dimensions with fewer than ``limit`` distinct values, NULL counting as one.
+
+    A pair has at least as many combinations as either of its dimensions has
+    values, so a pair with any other dimension can be left out unseen.
+    """
+    values = facts.select(F.posexplode(F.array(*[F.col(d).cast("string") for d in dims])).alias("at", "value"))
+    counts = values.distinct().groupBy("at").count().where(F.col("count") < limit).collect()  # one row per dimension
+    return tuple(dims[i] for i in sorted(r["at"] for r in counts))
+
+
 def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """Distinct (value, value) combinations of every candidate pair, NULL counting as a value.
 
@@ -139,29 +152,36 @@ def retained_dimensions(kept: DataFrame, dims: tuple[str, ...] = DIMENSIONS) ->
     )
 
 
-def approx_pair_cardinality(
-    facts: DataFrame,
-    dims: tuple[str, ...] = DIMENSIONS,
-    limit: int = CARDINALITY_LIMIT,
-    lg_config_k: int = 14,
+def pair_sketches(
+    facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS, by: tuple[str, ...] = (), lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog estimate of every pair's cardinality in one pass over the rows.
+    """One HyperLogLog sketch per candidate pair (and group of ``by``), in one pass over the rows.
 
     Each row emits one 64-bit hash per candidate pair; each task folds them
-    into one sketch per pair (2^lg_config_k registers), so only 45 small
-    sketches per task are shuffled, whatever the number of rows or the
-    cardinality.  The sketches are mergeable, so partial results of
-    separate loads can be combined.  The NULL flags enter the hash, so NULL
-    counts as a value of its own and (a, NULL) differs from (NULL, a).  At
-    lg_config_k 14 the relative standard error is about 0.8%.
+    into one sketch per pair (2^lg_config_k registers), so only small sketches
+    are shuffled, whatever the number of rows or the cardinality.  The NULL
+    flags enter the hash, so NULL counts as a value of its own and (a, NULL)
+    differs from (NULL, a).  At lg_config_k 14 the relative standard error is
+    about 0.8%.
     """
     pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
-    hashed = explode_pairs(facts, pairs, []).select(
+    hashed = explode_pairs(facts, pairs, list(by)).select(
+        *by,
         F.col("pair_id").alias("pair_idx"),
         F.xxhash64(F.col("val_1").isNull(), "val_1", F.col("val_2").isNull(), "val_2").alias("h"),
     )
-    est = hashed.groupBy("pair_idx").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("approx_cardinality")
+    return hashed.groupBy(*by, "pair_idx").agg(F.hll_sketch_agg("h", lg_config_k).alias("sketch"))
+
+
+def approx_pair_cardinality(
+    facts: DataFrame,
+    dims: tuple[str, ...] = DIMENSIONS,
+    limit: int = CARDINALITY_LIMIT,
+    lg_config_k: int = 14,
+) -> DataFrame:
+    """Estimate of every pair's cardinality from its sketch."""
+    est = pair_sketches(facts, dims, (), lg_config_k).select(
+        "pair_idx", F.hll_sketch_estimate("sketch").cast("double").alias("approx_cardinality")
     )
     return (
         pair_table(facts.sparkSession, dims)
@@ -175,11 +195,16 @@ def approx_pair_cardinality(
     )
 
 
-def model_pairs(kept_rows: list, series_keys: tuple[str, ...]) -> list[tuple[int, str, str]]:
-    """Kept pairs whose two dimensions are both series dimensions, as (pair_id, col_1, col_2)."""
-    keys = set(series_keys)
-    return [
-        (int(r["pair_id"]), r["col_1"], r["col_2"])
-        for r in kept_rows
-        if r["col_1"] in keys and r["col_2"] in keys
-    ]
+def growing_cardinality(
+    sketches: DataFrame, load: str, dims: tuple[str, ...] = DIMENSIONS, limit: int = CARDINALITY_LIMIT
+) -> DataFrame:
+    """Estimate of every pair's cardinality after each load, from the stored sketches alone.
+
+    ``sketches`` are those of :func:`pair_sketches` by ``load``.  Each row
+    merges the sketches of its load and of all before it; a NULL load is first.
+    """
+    so_far = Window.partitionBy("pair_idx").orderBy(F.col(load).asc_nulls_first())
+    merged = sketches.withColumn("merged", F.hll_union_agg("sketch").over(so_far))
+    return merged.join(pair_table(sketches.sparkSession, dims), "pair_idx").select(
+        load, "col_1", "col_2", F.hll_sketch_estimate("merged").cast("double").alias("approx_cardinality")
+    ).withColumn("kept_estimate", F.col("approx_cardinality") < F.lit(float(limit)))

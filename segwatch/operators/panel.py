@@ -16,20 +16,37 @@ from segwatch.operators.series import null_safe_on, series_pair_values
 from segwatch.settings import SERIES_KEYS, TOP_SERIES
 
 
-def daily_totals(facts: DataFrame) -> DataFrame:
-    """Row count and price totals of every day, over the order rows themselves.
-
-    Not risk-joined, so duplicate risk rows do not inflate the totals.
-    """
+def daily_sums(facts: DataFrame) -> DataFrame:
+    """What each day's orders add to its totals; sums of several loads can be added up."""
     return facts.groupBy("day").agg(
         F.count(F.lit(1)).alias("day_count"),
+        F.count("total_price_ttc").alias("n_price"),
         F.sum("total_price_ttc").cast("decimal(38,2)").alias("day_price_sum"),
-        (F.sum("total_price_ttc").cast("double") / F.count("total_price_ttc")).alias("day_price_avg"),
         F.min("total_price_ttc").alias("day_price_min"),
         F.max("total_price_ttc").alias("day_price_max"),
     )
 
 
+def merge_daily_sums(sums: DataFrame) -> DataFrame:
+    """Daily totals from the sums of one or more loads."""
+    price = F.sum("day_price_sum").cast("decimal(38,2)")
+    return sums.groupBy("day").agg(
+        F.sum("day_count").alias("day_count"),
+        price.alias("day_price_sum"),
+        (price.cast("double") / F.sum("n_price")).alias("day_price_avg"),
+        F.min("day_price_min").alias("day_price_min"),
+        F.max("day_price_max").alias("day_price_max"),
+    )
+
+
+def daily_totals(facts: DataFrame) -> DataFrame:
+    """Row count and price totals of every day, over the order rows themselves.
+
+    Not risk-joined, so duplicate risk rows do not inflate the totals.
+    """
+    return merge_daily_sums(daily_sums(facts))
+
+
 def densify_calendar(
     top: DataFrame,
     observed_days: DataFrame,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from segwatch.settings import SERIES_KEYS
 
 
-def risk_in_force(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Every order with the risk amount that holds for its account on its day.
+def with_risk_in_force(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """``facts`` with ``risk``, the amount that holds for their account on their ``day``, and its ``valid_from``.
 
     A statement holds from ``valid_from`` until the account's next one.  Of
     several on one date the lowest amount holds, a NULL one only if alone.
@@ -20,13 +20,18 @@ def risk_in_force(orders: DataFrame, history: DataFrame) -> DataFrame:
     )
     until = F.lead("valid_from").over(Window.partitionBy("idnt_comp_fact").orderBy("valid_from"))
     spans = dated.select(F.col("idnt_comp_fact").alias("_account"), "valid_from", "risk", until.alias("_until"))
-    days = orders.select("order_id", "idnt_comp_fact", F.to_date("recorded_date").alias("day"))
     holds = (
         (F.col("idnt_comp_fact") == F.col("_account"))
         & (F.col("day") >= F.col("valid_from"))
         & (F.col("_until").isNull() | (F.col("day") < F.col("_until")))
     )
-    return days.join(spans, holds, "left").select("order_id", "idnt_comp_fact", "day", "valid_from", "risk")
+    return facts.join(spans, holds, "left").drop("_account", "_until")
+
+
+def risk_in_force(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order with the risk amount that holds for its account on its day."""
+    days = orders.select("order_id", "idnt_comp_fact", F.to_date("recorded_date").alias("day"))
+    return with_risk_in_force(days, history).select("order_id", "idnt_comp_fact", "day", "valid_from", "risk")
 
 
 def scores_by_dimension(scored: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:

@@ -72,6 +72,20 @@ class PanelBuild:
             **kw,
         )
 
+    @classmethod
+    def from_statistics(
+        cls, partials: DataFrame, totals: DataFrame, top: DataFrame, pairs: list, start: dt.date, end: dt.date
+    ) -> "PanelBuild":
+        """A panel over stored statistics, without the orders behind them.
+
+        ``pairs`` are rows of the pair table.  The panel's ``observed`` flags
+        need the orders, so they are all false here.
+        """
+        build = cls(partials, start=start, end=end)
+        unseen = top.select(*build.keys, F.lit(None).cast("date").alias("day")).where(F.lit(False))
+        build.__dict__ |= {"partials": partials, "totals": totals, "top": top, "pair_rows": pairs, "observed": unseen}
+        return build
+
     # -- dimensions and pairs -------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
@@ -106,7 +120,17 @@ class PanelBuild:
 
     @cached_property
     def kept(self) -> list[tuple[int, str, str]]:
-        return [(r["pair_id"], r["col_1"], r["col_2"]) for r in self.pair_rows if r["kept"]]
+        """Kept pairs and their ids.
+
+        Without the full pair table, only pairs of narrow dimensions are
+        counted.  The others have the highest ids, so the ids stay the same.
+        """
+        rows = self.__dict__.get("pair_rows")
+        if rows is None:
+            narrow = P.narrow_dimensions(self.facts, self.dims, self.limit)
+            ranked = P.rank_pairs(P.pair_cardinality(self.facts, narrow)) if len(narrow) > 1 else None
+            rows = P.mark_kept(ranked, self.limit).collect() if ranked else []
+        return sorted((r["pair_id"], r["col_1"], r["col_2"]) for r in rows if r["kept"])
 
     @cached_property
     def model_pairs(self) -> list[tuple[int, str, str]]:

@@ -673,12 +673,8 @@ def risk_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Run the day-totals stream over the order files to completion and return its table."""
     out = run_dir(spark, "stream_daily_totals")
-    ST.stream_daily_totals(
-        spark, table_path(folder, "scoring_orders"), f"{out}/table", f"{out}/checkpoint"
-    )
-    return _stream_result(spark, f"{out}/table", [
-        "day", "day_count", "day_price_sum", "day_price_avg", "day_price_min", "day_price_max"
-    ])
+    ST.stream_daily_totals(spark, table_path(folder, "scoring_orders"), f"{out}/table", f"{out}/checkpoint")
+    return ST.read_daily_totals(spark, f"{out}/table")
 
 
 def stream_daily_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -689,7 +685,14 @@ def stream_daily_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
         spark, table_path(folder, "scoring_orders"), read_financial_risk(spark, folder),
         b.kept, f"{out}/table", f"{out}/checkpoint",
     )
-    return _stream_result(spark, f"{out}/table", [*C.CELL_DAY_KEY, *C.MEASURES])
+    return ST.read_daily_pair_stats(spark, f"{out}/table")
+
+
+def stream_changed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the order feed as a stream and list which recorded days each day of arrival changed."""
+    out = run_dir(spark, "stream_changed_days")
+    ST.stream_changed_days(spark, table_path(folder, "order_feed"), f"{out}/table", f"{out}/checkpoint")
+    return ST.read_changed_days(spark, f"{out}/table")
 
 
 def stream_series_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -699,13 +702,6 @@ def stream_series_days(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("day", *KEYS)
 
 
-def _stream_result(spark: SparkSession, sink: str, cols: list[str]) -> DataFrame:
-    table = ST.read_stream_table(spark, sink)
-    if table is None:
-        raise RuntimeError(f"the stream wrote nothing to {sink}")
-    return table.select(*cols)
-
-
 def risk_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the risk amount in force for its account on its day."""
     return R.risk_in_force(read_scoring_orders(spark, folder), read_risk_history(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segwatch.operators.model import params_from_rows, weights_frame
-from segwatch.session import work_dir
+from segwatch.session import path_exists, work_dir
 from segwatch.settings import SERIES_KEYS
 
 
@@ -169,79 +169,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 # -- keyed merge ------------------------------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of a versioned table whose write completed, oldest first."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/v={versions[-1]:012d}")
-
-
 def merge_by_key(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    keys: list[str] | tuple[str, ...],
-    version: int | None = None,
+    spark: SparkSession, path: str, rows: DataFrame, keys: list[str] | tuple[str, ...], partition: str = "day"
 ) -> DataFrame:
-    """Upsert ``rows`` into a versioned table: same key replaces, new keys are added.
+    """Upsert ``rows`` into the table at ``path``: same key replaces, new keys are added.
 
-    Keys compare with NULL equal to NULL.  The result is written as a new
-    version ``v=<n>`` built from the newest committed version below ``n``,
-    so re-running the same version (a retried streaming batch) rewrites the
-    same content, and a reader never sees a half-written table.
+    The table is partitioned by ``partition``, one of the keys, and only the
+    partitions that ``rows`` touch are read and rewritten.  Keys compare with
+    NULL equal to NULL.  The same merge can be run again without effect.
     """
     work_dir(spark)
-    rows = rows.checkpoint()  # the rows are read twice below
+    rows = rows.checkpoint()  # the rows are read several times below
     repeated = rows.groupBy(*keys).count().where("count > 1").first()
     if repeated:
         raise DuplicateKey(f"rows to merge repeat a key: {repeated}")
-    versions = committed_versions(spark, root)
-    if version is None:
-        version = (versions[-1] + 1) if versions else 1
-    base_versions = [v for v in versions if v < version]
-    if base_versions:
-        base = spark.read.parquet(f"{root}/v={base_versions[-1]:012d}")
-        cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(rows[k]) for k in keys])
-        kept = base.join(rows, cond, "left_anti")
-        merged = kept.unionByName(rows.select(*base.columns))
-    else:
-        merged = rows
-    target = f"{root}/v={version:012d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    merged = rows
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
+        touched = rows.select(F.col(partition).alias("_touched")).distinct()
+        near = stored.join(touched, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
+        same = reduce(lambda a, b: a & b, [near[k].eqNullSafe(rows[k]) for k in keys])
+        kept = near.join(rows, same, "left_anti").select(*rows.columns)
+        merged = kept.unionByName(rows).checkpoint()  # read in full before its files are replaced
+    writer = merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 # -- model store ------------------------------------------------------------

@@ -1,13 +1,14 @@
 """Declared schemas of the raw tables and strict readers for them.
 
 A stored file whose columns or types differ from the declaration fails the
-read instead of being coerced: the footers of all files are merged (a
-distributed job on a large table) and the merged schema must equal the
-declaration, then the data is read with the declared schema.
+read instead of being coerced: every file's own footer must agree with it.
+Then the data is read with the declared schema.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,6 +68,9 @@ DECLARED = {
 ORDER_FEED_SCHEMA = T.StructType([*SCORING_ORDERS_SCHEMA.fields, T.StructField("arrived_at", T.TimestampNTZType())])
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -108,14 +112,17 @@ def read_declared(
 ) -> DataFrame:
     """Read a Parquet table with its declared schema.
 
-    With ``verify`` the stored footers are merged first; a file with other
-    columns or types raises :class:`SchemaMismatch` (or Spark's own merge
-    error when two files disagree on a type).
+    With ``verify`` each file's footer is read first, by a small Spark job of
+    its own, many at a time; a file with other columns or types raises
+    :class:`SchemaMismatch`.  A merged schema would not do: it hides a column
+    that only some files lack.
     """
+    table = spark.read.schema(schema).parquet(path)
     if verify:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_schema(stored, schema, name)
-    return spark.read.schema(schema).parquet(path)
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, table.inputFiles()):
+                check_schema(found, schema, name)
+    return table
 
 
 def table_path(folder: str, name: str) -> str:
