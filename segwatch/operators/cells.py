@@ -35,6 +35,14 @@ MEASURES = (
 )
 
 
+#: Columns of the partial measures per cell and day.
+DAY_PARTIALS = (
+    "pair_id int, val_1 string, val_2 string, day date, count_tot long, n_price long, price_sum decimal(28,2), "
+    "price_min decimal(18,2), price_max decimal(18,2), price_m2 double, n_risk long, risk_sum double, neg_sum double, "
+    "pos_sum double"
+)
+
+
 def join_risk(orders: DataFrame, risk: DataFrame, account: str = "idnt_comp_fact") -> DataFrame:
     """Left-join each order row to the risk rows of its account, adding ``risk``.
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from segwatch.operators import lstm
 from segwatch.session import path_exists, work_dir
 from segwatch.settings import BATCH_SIZE, CHANNELS, ENCODER_UNITS, EPOCHS, LEARNING_RATE, WINDOW_DAYS
+from segwatch.sources.loads import add_load, read_loads
 from segwatch.sources.tables import AE_WEIGHTS_SCHEMA
 
 GATE_ORDER = "i,f,g,o"
@@ -201,37 +202,37 @@ def shard_windows(windows: DataFrame, n_shards: int, order: tuple[str, ...]) ->
     )
 
 
-ROUND_ROWS = (
-    "epoch int, shards int, windows string, name string, step long, loss double, shape array<int>, body binary"
-)
+ROUND_ROWS = "shards int, windows string, name string, step long, loss double, shape array<int>, body binary"
 
 
-def _store_round(spark: SparkSession, path: str, head: tuple, params: dict, state: tuple, loss: float) -> None:
-    """Add what later rounds depend on: weights, Adam moments and step, and where the windows are.
+def _store_round(
+    spark: SparkSession, path: str, epoch: int, shards: int, windows: str, params: dict, state: tuple, loss: float
+) -> None:
+    """Store what later rounds depend on: weights, Adam moments and step, and where the windows are.
 
-    It is one file, which Spark moves into the table when it is complete, so a
-    stop while it is written leaves the round before as the last one.
+    Spark moves the round into the table when it is complete, so a stop while
+    it is written leaves the round before as the last one.
     """
     tensors = {f"{kind}:{k}": t[k] for kind, t in zip("pmv", (params, *state[:2])) for k in t}
     rows = [
-        (*head, name, int(state[2]), float(loss), [int(n) for n in t.shape], np.asarray(t, np.float32).tobytes())
+        (shards, windows, name, int(state[2]), float(loss), [int(n) for n in t.shape], np.asarray(t, np.float32).tobytes())
         for name, t in tensors.items()
     ]
-    spark.createDataFrame(rows, ROUND_ROWS).coalesce(1).write.mode("append").parquet(f"{path}/rounds")
+    add_load(spark.createDataFrame(rows, ROUND_ROWS).coalesce(1), f"{path}/rounds", str(epoch))
 
 
 def _last_round(spark: SparkSession, path: str) -> tuple | None:
-    """``(epoch, shards, windows, params, state, loss)`` of the last stored round, if any."""
+    """``(epoch, shards, windows, params, state)`` of the last stored round, if any."""
     if not path_exists(spark, f"{path}/rounds"):
         return None
-    rounds = spark.read.schema(ROUND_ROWS).parquet(f"{path}/rounds")
+    rounds = read_loads(spark, f"{path}/rounds", ROUND_ROWS).withColumn("epoch", F.col("load").cast("int"))
     last = rounds.agg(F.max("epoch")).first()[0]
     if last is None:
         return None
     rows = rounds.where(F.col("epoch") == last).collect()  # one model
     tensors = {r["name"]: np.frombuffer(r["body"], np.float32).reshape(r["shape"]) for r in rows}
     params, m, v = ({k[2:]: t for k, t in tensors.items() if k.startswith(f"{kind}:")} for kind in "pmv")
-    return last, rows[0]["shards"], rows[0]["windows"], params, (m, v, rows[0]["step"]), rows[0]["loss"]
+    return last, rows[0]["shards"], rows[0]["windows"], params, (m, v, rows[0]["step"])
 
 
 def fit_sequence_model(
@@ -270,7 +271,7 @@ def fit_sequence_model(
     done, state = 0, None
     last = _last_round(spark, progress) if progress else None
     if last:
-        done, n_shards, kept, params, state, _ = last
+        done, n_shards, kept, params, state = last
         sharded = spark.read.parquet(kept).repartitionById(n_shards, F.col("_shard")).checkpoint()
     else:
         windows = windows.select("x", *order).checkpoint()  # counted, then dealt out
@@ -299,5 +300,5 @@ def fit_sequence_model(
         state = (m, v, best["step"])
         losses.append(best["loss"])
         if progress:
-            _store_round(spark, progress, (first + now, n_shards, kept), params, state, best["loss"])
+            _store_round(spark, progress, first + now, n_shards, kept, params, state, best["loss"])
     return {k: p.astype(float) for k, p in params.items()}, losses

@@ -16,6 +16,12 @@ from segwatch.operators.series import null_safe_on, series_pair_values
 from segwatch.settings import SERIES_KEYS, TOP_SERIES
 
 
+DAILY_SUMS = (
+    "day date, day_count long, n_price long, day_price_sum decimal(38,2), day_price_min decimal(18,2), "
+    "day_price_max decimal(18,2)"
+)
+
+
 def daily_sums(facts: DataFrame) -> DataFrame:
     """What each day's orders add to its totals; sums of several loads can be added up."""
     return facts.groupBy("day").agg(

@@ -69,8 +69,8 @@ def take_in_orders(orders: DataFrame, risk: DataFrame, store: str, load: str) ->
 def stored_panel(spark: SparkSession, store: str, start: dt.date, end: dt.date) -> PanelBuild:
     """The panel of the stored top series over any period, from all loads taken in so far."""
     pairs = spark.read.parquet(f"{store}/pairs").withColumn("kept", F.lit(True)).collect()
-    cells = C.merge_partials(read_loads(spark, f"{store}/cells"), C.CELL_DAY_KEY)
-    totals = PN.merge_daily_sums(read_loads(spark, f"{store}/totals"))
+    cells = C.merge_partials(read_loads(spark, f"{store}/cells", C.DAY_PARTIALS), C.CELL_DAY_KEY)
+    totals = PN.merge_daily_sums(read_loads(spark, f"{store}/totals", PN.DAILY_SUMS))
     return PanelBuild.from_statistics(cells, totals, spark.read.parquet(f"{store}/top_series"), pairs, start, end)
 
 

@@ -82,7 +82,7 @@ def ingest_scoring_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = facts.select(*cols)
     path = f"{run_dir(spark, 'ingest_scoring_orders')}/facts"
     out.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(out.schema).parquet(path).select(*cols)
 
 
 def derive_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ def add_load(rows: DataFrame, path: str, load: str) -> None:
     named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(path)
 
 
-def read_loads(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all loads, with the name of their ``load``."""
-    rows = spark.read.parquet(path)
-    return rows.withColumn(LOAD, F.col(LOAD).cast("string")) if LOAD in rows.columns else rows
+def read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all loads, with the name of their ``load``; ``schema`` lists the other columns."""
+    return spark.read.schema(f"{schema}, {LOAD} string").parquet(path)

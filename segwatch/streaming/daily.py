@@ -69,7 +69,7 @@ def stream_daily_totals(
 
 
 def read_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return PN.merge_daily_sums(read_loads(spark, sink))
+    return PN.merge_daily_sums(read_loads(spark, sink, PN.DAILY_SUMS))
 
 
 def stream_daily_pair_stats(
@@ -89,7 +89,7 @@ def stream_daily_pair_stats(
 
 
 def read_daily_pair_stats(spark: SparkSession, sink: str) -> DataFrame:
-    return C.pair_daily_stats(C.merge_partials(read_loads(spark, sink), C.CELL_DAY_KEY))
+    return C.pair_daily_stats(C.merge_partials(read_loads(spark, sink, C.DAY_PARTIALS), C.CELL_DAY_KEY))
 
 
 def stream_changed_days(
@@ -114,7 +114,8 @@ def stream_changed_days(
 
 
 def read_changed_days(spark: SparkSession, sink: str) -> DataFrame:
-    return read_loads(spark, sink).groupBy("arrival_day", "day").agg(
+    columns = "arrival_day date, day date, n_rows long, price_sum decimal(38,2), last_arrival timestamp_ntz"
+    return read_loads(spark, sink, columns).groupBy("arrival_day", "day").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("price_sum").cast("decimal(38,2)").alias("price_sum"),
         F.max("last_arrival").alias("last_arrival"),
     )

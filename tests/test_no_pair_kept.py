@@ -28,4 +28,4 @@ def test_text_export_keeps_blanks_and_empty_keys(spark):
 def test_merge_refuses_repeated_keys(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
     with pytest.raises(sinks.DuplicateKey):
-        sinks.merge_by_key(spark, f"{run_dir(spark, 'test_merge')}/table", rows, ["k"])
+        sinks.merge_by_key(spark, f"{run_dir(spark, 'test_merge')}/table", rows, ["k"], "k")

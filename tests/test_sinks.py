@@ -72,17 +72,29 @@ def test_csv_round_trip(spark, tmp_path):
 def test_merge_by_key_replaces_adds_and_is_repeatable(spark, tmp_path):
     root = str(tmp_path / "merged")
     first = spark.createDataFrame([(None, 1, 1.0), ("a", 2, 2.0)], "k string, d int, v double")
-    sinks.merge_by_key(spark, root, first, ["k", "d"])
+    sinks.merge_by_key(spark, root, first, ["k", "d"], "d")
     second = spark.createDataFrame([(None, 1, 9.0), ("b", 3, 3.0)], "k string, d int, v double")
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
-    once = rows(sinks.merge_by_key(spark, root, second, ["k", "d"]))
+    once = rows(sinks.merge_by_key(spark, root, second, ["k", "d"], "d"))
     assert once == sorted([(None, 1, 9.0), ("a", 2, 2.0), ("b", 3, 3.0)], key=repr)
-    twice = rows(sinks.merge_by_key(spark, root, second, ["k", "d"]))
+    twice = rows(sinks.merge_by_key(spark, root, second, ["k", "d"], "d"))
     assert twice == once
 
 
+def test_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
+    root = tmp_path / "merged"
+    rows = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), (None, 2, 3.0)], "k string, d int, v double")
+    sinks.merge_by_key(spark, str(root), rows, ["k", "d"], "d")
+    before = {p: p.stat().st_mtime_ns for p in root.glob("d=*/*.parquet")}
+    merged = sinks.merge_by_key(spark, str(root), rows.where("k = 'a' AND d = 2").withColumn("v", F.lit(9.0)), ["k", "d"], "d")
+    assert {tuple(r) for r in merged.collect()} == {("a", 1, 1.0), ("a", 2, 9.0), (None, 2, 3.0)}
+    after = {p: p.stat().st_mtime_ns for p in root.glob("d=*/*.parquet")}
+    assert {p.parent.name for p in before.items() & after.items() for p in p[:1]} == {"d=1"}
+    assert {p.parent.name for p in after} == {"d=1", "d=2"}  # no old versions
+
+
 def test_append_refuses_a_stored_pair(spark, tmp_path):
     path = str(tmp_path / "stats")
     spark.createDataFrame([(1, "a", 3)], "pair_id int, val_1 string, count_tot bigint").write.parquet(path)
