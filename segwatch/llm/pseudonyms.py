@@ -5,10 +5,11 @@ social-security numbers, secret tokens, and people's names after a title or
 starting with a common given name.
 
 - The same value gets the same surrogate everywhere (coreference), however its
-  digits are grouped.  Parts of a name are mapped one by one, so "Mr Smith" and
-  "John Smith" stay the same person.
-- Surrogates keep length, letter case, separators and script; card numbers keep
-  a valid check digit, given names their gender.
+  digits are grouped and with or without a country code.  Parts of a name are
+  mapped one by one, so "Mr Smith" and "John Smith" stay the same person, also
+  where the text goes on with "Smith" alone.
+- Surrogates keep length, letter case, separators and script; card and account
+  numbers get valid check digits, given names keep their gender.
 - Candidate surrogates are checked over the whole corpus: where two values meet
   in one surrogate, or a surrogate is somebody's real value, new ones are drawn.
 
@@ -46,13 +47,13 @@ PATTERNS = {
     r"(?![\p{L}\p{N}])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "number": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|(?<!\d)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{3}-\d{2}-\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
+    "number": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    r"|(?<!\d)(?:0\d(?<gap>[ .-])\d\d(?:\k<gap>\d\d){3}|\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{3}-\d{2}-\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
     "name": rf"(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{_GIVEN}) {_NAME})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: What a text with any of them must hold.
-HINT = rf"@|\d\.\d|\d{{4}}|[0-9a-f]{{32}}|AKIA|gh[pousr]_|sk-|(?:{'|'.join([*TITLES, *_GIVEN.split('|')])})\.? \p{{Lu}}"
+#: What a text with any of them must hold: a quick test that spares most texts the search.
+HINT = rf"@|\d\.\d|\d{{4}}|\+\d|\d\d[ .-]\d\d[ .-]\d\d|[A-Z]{{2}}\d\d|[0-9a-f]{{32}}|AKIA|gh[pousr]_|sk-|(?:{'|'.join([*TITLES, *_GIVEN.split('|')])})\.? \p{{Lu}}"
 
 
 def _kind(value: Column) -> Column:
@@ -63,9 +64,15 @@ def _kind(value: Column) -> Column:
     return kind.otherwise("name")
 
 
+def _lead(number: Column) -> Column:
+    """What a telephone number may start with or lack: the country code and the zero before the area code."""
+    long = (F.length(F.regexp_replace(number, r"\D", "")) > 12) & ~number.startswith("+")
+    return F.when(long, "").otherwise(F.regexp_extract(number, r"^(?:\+(?:\d{1,3}(?=[ .(-])|1(?=\d{10}$)))?[ .(-]*0?", 0))
+
+
 def _bare(value: Column, kind: Column) -> Column:
     """The value without what may differ between two mentions."""
-    digits = F.regexp_replace(value, r"\D", "")
+    digits = F.regexp_replace(F.substr(value, F.length(_lead(value)) + 1), r"\D", "")
     return (
         F.when(kind == "email", F.lower(value)).when(kind == "number", digits)
         .when(kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).otherwise(value)
@@ -120,6 +127,16 @@ def _number(digits: Column, seed: Column) -> Column:
     return F.when(card, F.concat(head, check.cast("string"))).otherwise(drawn)
 
 
+def _iban(bare: Column, seed: Column) -> Column:
+    """Another account in the same country, with the check digits that belong to it."""
+    country, account = F.substr(bare, F.lit(1), F.lit(2)), _shaped(F.substr(bare, F.lit(5)), seed)
+    rest = F.aggregate(
+        _letters(F.concat(account, country, F.lit("00"))), F.lit(0),
+        lambda r, c: F.when(c.rlike(r"\d"), r * 10 + F.ascii(c) - 48).otherwise(r * 100 + F.ascii(c) - 55) % 97,
+    )
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def _surname(seed: Column, word: Column, more: Column) -> Column:
     """An invented surname in the word's script; Cyrillic ones keep the gender of their ending."""
 
@@ -162,7 +179,7 @@ def _surrogate(secret: str) -> Column:
         .when(kind == "secret", F.when(F.col("bare").rlike("^[0-9a-f]+$"), _shaped(bare, seed, True)).otherwise(
             F.concat(F.substr("bare", F.lit(1), F.lit(4)), _shaped(F.substr(bare, F.lit(5)), seed))))
         .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "iban", F.concat(F.substr("bare", F.lit(1), F.lit(2)), _shaped(F.substr(bare, F.lit(3)), seed)))
+        .when(kind == "iban", _iban(bare, seed))
         .when(kind == "number", _number(bare, seed))
         .otherwise(_surname(seed, F.col("bare"), more))
     )
@@ -205,16 +222,49 @@ def _regrouped(value: Column, characters: Column) -> Column:
     return F.concat(F.array_join(kept, ""), F.substr(characters, places + 1))
 
 
+def _cased(value: Column, address: Column) -> Column:
+    """An e-mail address with capitals where ``value`` has them, up to its first domain label."""
+    last = F.instr(value, "@") + F.length(F.substring_index(F.substring_index(value, "@", -1), ".", 1))
+
+    def as_written(c: Column, i: Column) -> Column:
+        capital = (i < last) & F.substr(value, i + 1, F.lit(1)).rlike(r"\p{Lu}")
+        return F.when(capital, F.upper(c)).otherwise(c)
+
+    return F.array_join(F.transform(_letters(address), as_written), "")
+
+
+def _spoken(found: Column) -> Column:
+    """The words of all names among the values found in a text."""
+    names = F.filter(found, lambda v: _kind(v) == "name")
+    words = F.flatten(F.transform(names, lambda v: F.split(v, " ")))
+    return F.array_distinct(F.filter(words, lambda w: ~F.rtrim(w, F.lit(".")).isin(TITLES)))
+
+
+def _named_again(gap: Column, spoken: Column, known: Column, given: Column) -> Column:
+    """Text between the values found, with single words of the names replaced like the names themselves."""
+    word = rf"(?<!\p{{L}}){_NAME}"
+    new = F.transform(
+        F.regexp_extract_all(gap, F.lit(word), F.lit(0)),
+        lambda w: F.when(F.array_contains(spoken, w), _name_word(w, known, given)).otherwise(w),
+    )
+    woven = F.zip_with(F.split(gap, word, -1), new, lambda rest, w: F.concat(rest, F.coalesce(w, F.lit(""))))
+    return F.when(F.size(spoken) > 0, F.array_join(woven, "")).otherwise(gap)
+
+
+def _name_word(word: Column, known: Column, given: Column) -> Column:
+    return F.coalesce(F.element_at(given, word), F.element_at(known, F.concat(F.lit("name|"), word)), word)
+
+
 def _rendered(value: Column, known: Column, given: Column) -> Column:
     """The surrogate of one mention, written like the mention."""
     kind = _kind(value)
     found = F.element_at(known, F.concat(kind, F.lit("|"), _bare(value, kind)))
-    words = F.transform(
-        F.split(value, " "), lambda w: F.coalesce(F.element_at(given, w), F.element_at(known, F.concat(F.lit("name|"), w)), w)
-    )
+    words = F.transform(F.split(value, " "), lambda w: _name_word(w, known, given))
+    lead = _lead(value)
     return (
-        F.when(kind == "name", F.array_join(words, " ")).when(kind.isin("number", "iban"), _regrouped(value, found))
-        .otherwise(found)
+        F.when(kind == "name", F.array_join(words, " ")).when(kind == "email", _cased(value, found))
+        .when(kind == "number", F.concat(lead, _regrouped(F.substr(value, F.length(lead) + 1), found)))
+        .when(kind == "iban", _regrouped(value, found)).otherwise(found)
     )
 
 
@@ -222,9 +272,9 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str |
     """``docs`` with personal data in ``text`` replaced; all other columns and rows are unchanged.
 
     ``secret`` decides the surrogates: the same secret gives the same ones for
-    the same corpus.  ``count`` names an added column with the number of values
-    replaced.  Null and empty texts stay as they are; repeated rows are treated
-    alike.  Texts without personal data are never shuffled.
+    the same corpus.  ``count`` names a column, added or replaced, with the
+    number of values found.  Null and empty texts stay as they are, repeated
+    rows are treated alike, and an empty table gives an empty result.  Texts without personal data are never shuffled.
     """
     rows, body = docs.select(F.struct(*docs.columns).alias("row")), F.col(f"row.`{text}`")
     found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(ANY), F.lit(0)))
@@ -244,9 +294,14 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text", count: str |
     empty = F.create_map().cast("map<string,string>")
     joined = hit.join(pairs, "mark", "left").withColumn("known", F.coalesce("known", empty))
     new = F.transform("found", lambda v: _rendered(v, F.col("known"), given))
-    woven = F.zip_with(F.split("body", ANY, -1), new, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+    joined = joined.withColumn("spoken", _spoken(F.col("found")))
+    woven = F.zip_with(
+        F.split("body", ANY, -1), new,
+        lambda gap, v: F.concat(_named_again(gap, F.col("spoken"), F.col("known"), given), F.coalesce(v, F.lit(""))),
+    )
     done = joined.select("row", F.array_join(woven, "").alias("body"), F.size("found").alias("n")).unionByName(
         marked.where(F.size("found") == 0).select("row", "body", F.lit(0).alias("n"))
     )
-    out = [F.col("body").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    out = [F.col("body").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns
+           if c.lower() != (count or "").lower()]
     return done.select(*out, *([F.col("n").alias(count)] if count else []))

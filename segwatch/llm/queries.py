@@ -8,6 +8,7 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _secret() -> str:
-    """Key of the surrogates; set ``PSEUDONYM_KEY`` to one that only the data owner knows."""
-    return os.environ.get("PSEUDONYM_KEY", "segwatch")
+    """Key of the surrogates: ``PSEUDONYM_KEY``, which only the data owner should know, or one drawn for this run."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
