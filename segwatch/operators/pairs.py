@@ -65,17 +65,14 @@ def explode_pairs(frame: DataFrame, pairs: list[tuple[int, str, str]], carry: li
     )
 
 
-def narrow_dimensions(
-    facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS, limit: int = CARDINALITY_LIMIT
-) -> tuple[str, ...]:
-    """Dimensions with fewer than ``limit`` distinct values, NULL counting as one.
-
-    A pair has at least as many combinations as either of its dimensions has
-    values, so a pair with any other dimension can be left out unseen.
-    """
-    values = facts.select(F.posexplode(F.array(*[F.col(d).cast("string") for d in dims])).alias("at", "value"))
-    counts = values.distinct().groupBy("at").count().where(F.col("count") < limit).collect()  # one row per dimension
-    return tuple(dims[i] for i in sorted(r["at"] for r in counts))
+def _combinations(facts: DataFrame, pairs: list[tuple[int, str, str]]) -> DataFrame:
+    """Distinct (value, value) combinations per ``pair_idx``, for pairs that have any row."""
+    return (
+        explode_pairs(facts, pairs, [])
+        .distinct()
+        .groupBy(F.col("pair_id").alias("pair_idx"))
+        .agg(F.count(F.lit(1)).alias("cardinality"))
+    )
 
 
 def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
@@ -86,16 +83,9 @@ def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> Da
     the number of pairs.  Output ``(col_1, col_2, cardinality, pair_idx)``:
     one row per candidate pair, also when the table is empty (cardinality 0).
     """
-    pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
-    counts = (
-        explode_pairs(facts, pairs, [])
-        .distinct()
-        .groupBy(F.col("pair_id").alias("pair_idx"))
-        .agg(F.count(F.lit(1)).alias("cardinality"))
-    )
-    spark = facts.sparkSession
+    counts = _combinations(facts, [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))])
     return (
-        pair_table(spark, dims)
+        pair_table(facts.sparkSession, dims)
         .join(counts, "pair_idx", "left")
         .select(
             "col_1",
@@ -106,6 +96,26 @@ def pair_cardinality(facts: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> Da
     )
 
 
+def pairs_below(
+    facts: DataFrame, limit: int = CARDINALITY_LIMIT, dims: tuple[str, ...] = DIMENSIONS, first_look: DataFrame | None = None
+) -> list[tuple[int, str, str]]:
+    """``(pair_id, col_1, col_2)`` of the pairs with fewer than ``limit`` combinations, numbered as among all pairs.
+
+    Most pairs reach the limit within a small part of the rows, and then no
+    other row can bring them below it.  So with ``first_look``, any part of
+    ``facts``, only the pairs still open after it are counted over the whole
+    table.  Those left out would have the highest numbers.
+    """
+    pairs = [(i, a, b) for i, (a, b) in enumerate(candidate_pairs(dims))]
+    counts: dict[int, int] = {}
+    for rows in (first_look, facts):
+        if rows is not None and pairs:
+            counts = dict(map(tuple, _combinations(rows, pairs).collect()))  # one row per pair
+            pairs = [p for p in pairs if counts.get(p[0], 0) < limit]
+    ranked = sorted((counts.get(i, 0), a, b) for i, a, b in pairs)
+    return [(n, a, b) for n, (_, a, b) in enumerate(ranked, 1)]
+
+
 def rank_pairs(cardinality: DataFrame) -> DataFrame:
     """Number the pairs from 1 by ascending cardinality, ties by col_1 then col_2.
 

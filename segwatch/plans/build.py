@@ -33,6 +33,9 @@ from segwatch.settings import (
 )
 from segwatch.sources.tables import read_financial_risk, read_scoring_orders
 
+#: Rows of the first look at the pairs, as a multiple of the cardinality limit.
+FIRST_LOOK = 10
+
 WIDEN_DAILY_MEASURES = ("count_tot", "price_sum", "price_max", "price_avg")
 WIDEN_OVERALL_MEASURES = ("count_tot", "price_sum", "price_std", "frisk_tot_sum", "frisk_avg_pos")
 
@@ -120,17 +123,13 @@ class PanelBuild:
 
     @cached_property
     def kept(self) -> list[tuple[int, str, str]]:
-        """Kept pairs and their ids.
-
-        Without the full pair table, only pairs of narrow dimensions are
-        counted.  The others have the highest ids, so the ids stay the same.
-        """
+        """Kept pairs and their ids; the others are counted only where the pair table is asked for."""
         rows = self.__dict__.get("pair_rows")
         if rows is None:
-            narrow = P.narrow_dimensions(self.facts, self.dims, self.limit)
-            ranked = P.rank_pairs(P.pair_cardinality(self.facts, narrow)) if len(narrow) > 1 else None
-            rows = P.mark_kept(ranked, self.limit).collect() if ranked else []
-        return sorted((r["pair_id"], r["col_1"], r["col_2"]) for r in rows if r["kept"])
+            part = FIRST_LOOK * self.limit / max(1, self.orders.count())
+            look = derive_dimensions(self.orders.sample(part, seed=1)) if part < 1 else None
+            return P.pairs_below(self.facts, self.limit, self.dims, look)
+        return [(r["pair_id"], r["col_1"], r["col_2"]) for r in rows if r["kept"]]
 
     @cached_property
     def model_pairs(self) -> list[tuple[int, str, str]]:

@@ -40,7 +40,7 @@ def test_sketches_follow_the_exact_cardinality(spark, small_dir, tmp_path):
 
 
 def test_pairs_kept_without_counting_the_wide_ones(spark, small_dir):
-    for limit in (1000, 60, 3):
+    for limit in (1000, 30, 3):  # the lower ones look at a part of the rows first
         short, whole = (PanelBuild.from_folder(spark, small_dir, limit=limit) for _ in range(2))
         assert whole.pair_rows and short.kept == whole.kept
 
