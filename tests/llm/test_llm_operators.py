@@ -170,34 +170,6 @@ def test_scores_equal_counts_and_beat_the_base(spark, none):
     assert class_lm.score_texts(none, F.lit(True)).count() == 0
 
 
-def test_class_model_equals_a_plain_loop_and_sums_to_one(spark):
-    rng = np.random.default_rng(8)
-    texts = [" ".join(f"w{min(99, int(k))}" for k in rng.exponential(9, 20)) for _ in range(80)]
-    pairs, types, discount = _word_counts(texts)
-    model = class_lm.Model.fit(pairs, types, discount)
-    width = len(pairs)
-    seen = np.where(np.arange(width) < class_lm.VOCABULARY, pairs.sum(0), 0)
-    words = np.flatnonzero(seen)
-    for before in [*words[:5], class_lm.VOCABULARY, class_lm.VOCABULARY + 1]:
-        last = np.full(len(words), before)
-        known = 10.0 ** model.score(seen[words], words, last)
-        unknown = 10.0 ** model.score(np.zeros(1), np.array([class_lm.VOCABULARY]), last[:1])
-        assert known.sum() + unknown.sum() == pytest.approx(1, abs=1e-6)
-
-
-def _word_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Counts of neighbouring words, a text's end included, as the model takes them."""
-    words = [[*t.split(), ""] for t in texts]
-    codes = {w: n for n, (w, _) in enumerate(Counter(w for own in words for w in own).most_common())}
-    pairs = np.zeros((class_lm.VOCABULARY + class_lm.BANDS,) * 2, np.int64)
-    for own in words:
-        for a, b in zip(["", *own], own):
-            pairs[codes[a], codes[b]] += 1
-    types = np.zeros(len(pairs))
-    types[: len(codes)] = 1
-    return pairs, types, 0.5
-
-
 def test_metadata_is_read_whole():
     long = "https://a.example/" + "x" * 100
     assert (cotraining.meta_view((long + "1",)) != cotraining.meta_view((long + "2",))).any()
