@@ -59,7 +59,7 @@ def _blocks(docs: DataFrame, key: str, text: str, train: Column) -> DataFrame:
             known = np.r_[np.int64(END), np.array(spelled, np.uint64).view(np.int64)]
             row = {
                 "block": pa.array([block], pa.int64()), "keys": _one(batch.column("id")), "train": _one(batch.column("train")),
-                "sizes": _one(pa.array(sizes)), "tokens": pa.array([tokens.tobytes()], pa.binary()),
+                "sizes": _one(pa.array(sizes)), "tokens": pa.array([_planes(tokens)], pa.binary()),
                 "words": _one(pa.array(known)), "counts": _one(pa.array(counts)),
             }
             yield pa.record_batch(row)
@@ -75,6 +75,16 @@ def _blocks(docs: DataFrame, key: str, text: str, train: Column) -> DataFrame:
     )
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones and so on; the upper ones hardly vary and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    """The values behind ``_planes``."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -110,7 +120,7 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarr
     """Per block: the row, and per token its word and the word before it; then the document sizes."""
     for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
         row = {c: batch.column(c)[0] for c in batch.schema.names}
-        tokens = np.frombuffer(row["tokens"].as_py(), np.int32)
+        tokens = _values(row["tokens"].as_py(), np.int32)
         yield row, tokens, np.r_[tokens[:0], np.roll(tokens, 1)], row["sizes"].values.to_numpy()  # texts begin after an end
 
 
@@ -243,7 +253,7 @@ def _known(blocks: DataFrame, classed: DataFrame) -> DataFrame:
         n, code = (rows.column(c).to_numpy()[order] for c in ("n", "code"))
         new = rows.column("first").to_numpy()[order] & (n > 0)
         return pa.table({
-            "block": rows.column("block")[:1], "seen": pa.array([n.tobytes()], pa.binary()),
+            "block": rows.column("block")[:1], "seen": pa.array([_planes(n)], pa.binary()),
             "codes": pa.array([code.astype(np.uint8).tobytes()], pa.binary()),
             "types": _one(pa.array(np.bincount(code[new], minlength=OTHER + 1))),
             "once": pa.array([int((n[new] == 1).sum())]), "twice": pa.array([int((n[new] == 2).sum())]),
@@ -385,7 +395,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for row, words, before, lengths in _streams(batches):
-            seen = np.frombuffer(row["seen"].as_py(), np.int64)[words]
+            seen = _values(row["seen"].as_py(), np.int64)[words]
             code = np.frombuffer(row["codes"].as_py(), np.uint8)
             first = np.cumsum(lengths) - lengths
             base = np.add.reduceat(np.log10((seen + 0.1) / floor), first)
