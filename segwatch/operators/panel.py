@@ -145,3 +145,20 @@ def daily_share(widened: DataFrame, totals: DataFrame) -> DataFrame:
         F.try_divide(F.col("price_avg"), F.col("day_price_avg")).alias("fa"),
         F.try_divide(F.col("price_max").cast("double"), F.col("day_price_max").cast("double")).alias("fm"),
     )
+
+
+def pairs_side_by_side(panel: DataFrame, pair_ids: list[int], measures: tuple[str, ...]) -> DataFrame:
+    """One row per ``series_id`` and ``day`` with the measures of all pairs in columns of their own.
+
+    Columns are numbered by the place of the pair in ``pair_ids``, before any
+    suffix: ``fs`` and ``fs_n`` of the first pair become ``fs_0`` and ``fs_0_n``.
+    """
+    cells = []
+    for measure in measures:
+        stem, mark, suffix = measure.partition("_")
+        cells += [
+            F.max(F.when(F.col("pair_id") == pair, F.col(measure))).alias(f"{stem}_{place}{mark}{suffix}")
+            for place, pair in enumerate(pair_ids)
+        ]
+    days = panel.groupBy("series_id", "day")
+    return days.agg(*cells) if cells else panel.select("series_id", "day").distinct()

@@ -18,9 +18,10 @@ from segwatch.operators import forecasts as FC
 from segwatch.operators import model as MD
 from segwatch.operators import windows as WN
 from segwatch.operators.dimensions import derive_dimensions
-from segwatch.operators.panel import widen_cells
+from segwatch.operators.panel import pairs_side_by_side, widen_cells
+from segwatch.operators.preprocess import series_zscore
 from segwatch.operators.reviews import with_risk_in_force
-from segwatch.operators.scoring import ranked_rows
+from segwatch.operators.scoring import ensemble_errors, ranked_rows
 from segwatch.plans.build import PanelBuild
 from segwatch.plans.score import residual_rows, scored_days
 from segwatch.session import run_dir, work_dir
@@ -60,6 +61,35 @@ def score_by_autoregression(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*KEYS, "day", "mean_count_f_var", "mean_price_f_var", *[f"{e}_var" for e in ERRORS])
 
 
+def write_wide_results(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored row per segment-day with the shares of all pairs, both channels, and three models' forecasts and errors.
+
+    ``*_mean`` averages an error over the models that scored the day.  The
+    columns follow the pairs in use.  NULL segment keys are stored as ''.
+    """
+    b = PanelBuild.from_folder(spark, folder)
+    out = run_dir(spark, "wide_results")
+    panel = sinks.write_stage(b.load_series(), f"{out}/panel")
+    rows = sinks.write_stage(residual_rows(panel), f"{out}/channels")
+    shares = pairs_side_by_side(series_zscore(panel), [p[0] for p in b.model_pairs], ("fs", "fp", "fs_n", "fp_n"))
+    channels = [f"mean_{c}{stage}" for stage in ("", "_n", "_t", "_r") for c in ("count", "price")]
+    told = [F.col("f_count").alias("mean_count_r_f_ae"), F.col("f_price").alias("mean_price_r_f_ae")]
+    frame = scored_days(rows, MD.load_params(read_ae_weights(spark, folder))).select(
+        "series_id", "day", *channels, *told, *[f"{e}_auto" for e in ERRORS]
+    )
+    lagged = FC.with_inputs(rows)
+    for model, scored in (
+        ("expsm", FC.smoothing_scores(rows)), ("var", FC.autoregression_scores(lagged, FC.fit_autoregression(lagged)))
+    ):
+        own = [f"mean_count_f_{model}", f"mean_price_f_{model}", *[f"{e}_{model}" for e in ERRORS]]
+        frame = frame.join(scored.select("series_id", "day", *own), ["series_id", "day"])
+    frame = b.with_keys(ensemble_errors(shares.join(frame, ["series_id", "day"]), ["auto", "expsm", "var"]))
+    keys = [F.coalesce(k, F.lit("")).alias(k) for k in KEYS]
+    values = [c for c in frame.columns if c not in ("series_id", "day", *KEYS)]
+    stored = frame.select(F.col("day").cast("timestamp_ntz").alias("recorded_date"), *keys, *values)
+    return sinks.write_stage(stored, f"{out}/results", unique=["recorded_date", *KEYS])
+
+
 def planted_bursts(panel: DataFrame, strength: int) -> DataFrame:
     """The panel with one burst per series: on one day all its shares rise by ``strength`` deviations of their own."""
     spread = panel.groupBy("series_id", "pair_id").agg(F.stddev_samp("fs").alias("_fs"), F.stddev_samp("fp").alias("_fp"))
