@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 #: White space beside a space: there, text cannot be cut before the space without changing its ids.
 _LOOSE = r"^ | $|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
+_RUN = 1024  # words encoded in one string
+
 
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer through a table of known words.
@@ -30,6 +33,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.loose = "|".join([_LOOSE, *added])
+        spelled = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max(spelled.values(), default=0) + 1, np.int64)  # tokens are spelled with one letter a byte
+        self.n_bytes[list(spelled.values())] = [len(t) for t in spelled]
         self.most_words = most_words
         self._forget()
 
@@ -42,7 +48,19 @@ class WordEncoder:
         """Ids of all texts in a row, and the number of ids of each."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode`` for words that each start with a lone space: run together, they take half the time."""
+        runs = ["".join(words[i : i + _RUN]) for i in range(0, len(words), _RUN)]
+        ids, _ = self._encode(runs)
+        if len(ids) and int(ids.max()) < len(self.n_bytes):
+            ends = np.cumsum(self.n_bytes[ids])
+            wanted = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy().astype(np.int64))
+            last = np.minimum(np.searchsorted(ends, wanted), len(ends) - 1)
+            if (ends[last] == wanted).all():
+                return ids, np.diff(last, prepend=-1)
+        return self._encode(words)
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         """Row of each piece in the word table; new pieces are added."""
@@ -50,9 +68,12 @@ class WordEncoder:
             self._forget()
         new = [p for p in pieces if p not in self.known]
         if new:
-            ids, lengths = self._encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+            spaced = [p for p in new if len(p) > 1 and p[0] == " "]
+            others = [p for p in new if len(p) < 2 or p[0] != " "]
+            (ids, lengths), (more, sizes) = self._encode_words(spaced), self._encode(others)
+            self.known.update(zip(chain(spaced, others), range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, ids, more])
+            self.lengths = np.concatenate([self.lengths, lengths, sizes])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -91,9 +91,26 @@ def test_range_coder_round_trip(ids):
     assert range_coder.decode(coded).tolist() == ids
 
 
-def test_damaged_token_block_is_refused():
+def test_random_ids_survive_coding():
+    rng = np.random.default_rng(4)
+    for most in (2, 50, 50_000, range_coder.MOST_ID):
+        ids = np.minimum(rng.geometric(20 / most if most > 20 else 0.9, 40_000), most).astype(np.uint32)
+        assert (range_coder.decode(range_coder.encode(ids)) == ids).all()
+
+
+def test_repeats_make_coded_ids_smaller_than_their_frequencies_allow():
+    rng = np.random.default_rng(6)
+    words = [rng.integers(0, 3000, n) for n in rng.integers(1, 5, 2000)]
+    ids = np.concatenate([words[n % 2000] for n in rng.zipf(1.3, 100_000)])
+    shares = np.bincount(ids) / len(ids)
+    shares = shares[shares > 0]
+    assert 8 * len(range_coder.encode(ids)) < -(shares * np.log2(shares)).sum() * len(ids)
+
+
+@pytest.mark.parametrize("place", [60, -9])
+def test_damaged_token_block_is_refused(place):
     coded = bytearray(range_coder.encode(np.arange(500, dtype=np.uint32)))
-    coded[60] ^= 255
+    coded[place] ^= 255
     with pytest.raises(ValueError):
         range_coder.decode(bytes(coded))
 
