@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from segwatch.llm.stage import store
 
-CENTROIDS = 16
+CENTROIDS = 64
 SAMPLE = 20_000
-SHARE = 0.7
+SHARE = 0.5
 BLOCK = 16_384
 
 
@@ -52,16 +52,20 @@ def centroids(points: np.ndarray, count: int, rounds: int = 15, seed: int = 1) -
 def visit(first: np.ndarray, second: np.ndarray, filled: np.ndarray, least: float) -> np.ndarray:
     """Cells in order of summed distance until they hold ``least`` entries, as a mask of the cell table."""
     one, two = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, taken, total = [(first[one[0]] + second[two[0]], 0, 0)], np.zeros(filled.shape, bool), 0
+    near, far, held = first[one].tolist(), second[two].tolist(), filled[np.ix_(one, two)].tolist()
+    heap, taken, total = [(near[0] + far[0], 0, 0)], [], 0
     while heap and total < least:
         _, a, b = heapq.heappop(heap)
-        taken[one[a], two[b]] = True
-        total += filled[one[a], two[b]]
-        if b + 1 < len(two):
-            heapq.heappush(heap, (first[one[a]] + second[two[b + 1]], a, b + 1))
-        if b == 0 and a + 1 < len(one):
-            heapq.heappush(heap, (first[one[a + 1]] + second[two[0]], a + 1, 0))
-    return taken
+        taken.append((a, b))
+        total += held[a][b]
+        if b + 1 < len(far):
+            heapq.heappush(heap, (near[a] + far[b + 1], a, b + 1))
+        if b == 0 and a + 1 < len(near):
+            heapq.heappush(heap, (near[a + 1] + far[0], a + 1, 0))
+    mask = np.zeros(filled.shape, bool)
+    rows, columns = np.array(taken, np.int64).reshape(-1, 2).T
+    mask[one[rows], two[columns]] = True
+    return mask
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:

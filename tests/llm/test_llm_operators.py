@@ -220,6 +220,24 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert hits / 800 >= 0.9
 
 
+def test_cells_are_visited_in_order_of_summed_distance():
+    rng = np.random.default_rng(7)
+    first, second, filled = rng.random(9), rng.random(7), rng.integers(0, 5, (9, 7))
+    order = np.argsort((first[:, None] + second).ravel())
+    for least in (1, 30, int(filled.sum())):
+        wanted = np.zeros(63, bool)
+        wanted[order[: np.searchsorted(np.cumsum(filled.ravel()[order]), least) + 1]] = True
+        assert (multi_index.visit(first, second, filled, least).ravel() == wanted).all()
+
+
+def test_nearest_ranks_repeated_vectors_by_id_and_takes_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>, id string, one int"
+    rows = [(n, [1.0, 0.0, float(n % 2), 0.0], None, 5) for n in range(12)]
+    found = multi_index.nearest(spark.createDataFrame(rows, schema), F.col("id") == 0, neighbours=8).orderBy("rank").collect()
+    assert [r["id"] for r in found] == [1, 2, 3, 4, 5, 6, 7, 8] and {r["score"] for r in found} == {1.0}
+    assert multi_index.nearest(spark.createDataFrame([], schema), F.col("id") == 0).count() == 0
+
+
 def test_classifier_learns_both_properties(spark):
     rng = np.random.default_rng(2)
     plain = "river stone cloud garden window paper silver morning".split()
