@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from segwatch.llm.stage import store
 
-CENTROIDS = 64
+CENTROIDS = 16
 SAMPLE = 20_000
-SHARE = 0.5
+SHARE = 0.7
 BLOCK = 16_384
 
 
