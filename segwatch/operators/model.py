@@ -235,6 +235,12 @@ def _last_round(spark: SparkSession, path: str) -> tuple | None:
     return last, rows[0]["shards"], rows[0]["windows"], params, (m, v, rows[0]["step"])
 
 
+def stored_windows(spark: SparkSession, progress: str) -> DataFrame | None:
+    """The windows of a training that was interrupted; None if it has not stored a round yet."""
+    last = _last_round(spark, progress)
+    return spark.read.parquet(last[2]) if last else None
+
+
 def fit_sequence_model(
     windows: DataFrame,
     units: int = ENCODER_UNITS,
@@ -262,7 +268,8 @@ def fit_sequence_model(
 
     With ``progress``, a folder of this training alone, every round is stored
     there.  The same call after an interruption then goes on from the last
-    round, on the stored windows, and ends with the same weights.
+    round, on the stored windows (see :func:`stored_windows`), and ends with
+    the same weights.
     ``stop_after`` ends this call early, after so many epochs in all.
     """
     spark = windows.sparkSession

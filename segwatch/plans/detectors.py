@@ -204,10 +204,15 @@ def train_risk_detector(spark: SparkSession, folder: str, first_held_out: dt.dat
 def resume_training(
     spark: SparkSession, folder: str, epochs: int = EPOCHS, stop_after: int = EPOCHS // 2, units: int = ENCODER_UNITS, seed: int = 0
 ) -> DataFrame:
-    """Train the autoencoder in two runs; the second one goes on from what the first one stored."""
+    """Train the autoencoder in two runs; the second one goes on from what the first one stored.
+
+    A run prepares the windows from the orders only if none are stored yet.
+    """
     progress = f"{run_dir(spark, 'resume_training')}/progress"
     for stop in (stop_after, None):
-        windows = WN.sequence_windows(residual_rows(PanelBuild.from_folder(spark, folder).load_series()))
+        windows = MD.stored_windows(spark, progress)
+        if windows is None:
+            windows = WN.sequence_windows(residual_rows(PanelBuild.from_folder(spark, folder).load_series()))
         params, _ = MD.fit_sequence_model(
             windows, units=units, epochs=epochs, seed=seed, progress=progress, stop_after=stop
         )

@@ -55,6 +55,14 @@ def test_training_goes_on_from_its_last_stored_round(spark, tmp_path):
     assert all((resumed[k] == whole[k]).all() for k in whole)
 
 
+def test_a_resumed_training_does_not_read_the_orders_again(spark, small_dir, monkeypatch):
+    built = []
+    from_folder = D.PanelBuild.from_folder
+    monkeypatch.setattr(D.PanelBuild, "from_folder", lambda *given: built.append(given) or from_folder(*given))
+    weights = D.resume_training(spark, small_dir, epochs=20, stop_after=10, units=3)
+    assert weights.count() == 6 and len(built) == 1
+
+
 def test_risk_detector_learns_from_the_earlier_part(spark, small_dir):
     rows = D.train_risk_detector(spark, small_dir).toPandas()
     assert np.isfinite(rows["predicted_risk"]).all()
