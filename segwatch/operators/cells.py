@@ -99,9 +99,11 @@ def pair_day_partials(
 ) -> DataFrame:
     """Partial measures of every kept pair cell (and day) from risk-joined order rows.
 
-    Each row is expanded once per kept pair inside the aggregation stage and
-    combined map-side, so what is shuffled is at most one partial row per
-    cell and day per task.
+    The rows are first brought together by day, as the risk join leaves every
+    day in every partition.  Each row is then expanded once per kept pair
+    inside the aggregation stage and combined there, so that few partial rows
+    per cell and day are left to shuffle.  A large day may fill several
+    partitions.
     """
     key = CELL_DAY_KEY if with_day else CELL_KEY
     carry = (["day"] if with_day else []) + [F.col("total_price_ttc").alias("price"), "risk"]
@@ -113,6 +115,9 @@ def pair_day_partials(
             *carry,
         ).where(F.lit(False))
         return cell_partials(empty, key)
+    if with_day:
+        used = dict.fromkeys(c for _, a, b in kept for c in (a, b))
+        joined = joined.select("day", "total_price_ttc", "risk", *used).hint("rebalance", "day")
     return cell_partials(explode_pairs(joined, kept, carry), key)
 
 

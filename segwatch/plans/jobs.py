@@ -509,10 +509,13 @@ def align_reconstruction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_frame(
-    spark: SparkSession, folder: str, params=None, date_min=None, date_max=None
+    spark: SparkSession, folder: str, params=None, date_min=None, date_max=None, build: PanelBuild | None = None
 ) -> DataFrame:
-    """Every top series-day of a range scored with a model (the saved one by default)."""
-    b = _build(spark, folder)
+    """Every top series-day of a range scored with a model (the saved one by default).
+
+    Several ranges of one folder can share a ``build``, which reads the orders once.
+    """
+    b = build or _build(spark, folder)
     params = params if params is not None else _saved_params(spark, folder)
     scored = scored_days(_positioned(b, date_min, date_max), params)
     return b.with_keys(scored).select(*KEYS, *SCORE_COLUMNS)
