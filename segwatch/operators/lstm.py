@@ -110,9 +110,15 @@ def _layer_backward(dhs: np.ndarray, u: np.ndarray, cache):
     return dxw, states.reshape(-1, h_units).T @ dxw.reshape(-1, 4 * h_units)
 
 
-def reconstruct(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Reconstruction of windows ``x`` of shape (B, T, C)."""
-    out, _ = _forward(params, x, keep=False)
+def reconstruct(params: dict[str, np.ndarray], x: np.ndarray, at_once: int = 256) -> np.ndarray:
+    """Reconstruction of windows ``x`` of shape (B, T, C).
+
+    The gates of one window take some 40 KB per step of work at 256 units, so
+    only ``at_once`` windows are in work at a time.
+    """
+    out = np.empty(x.shape, x.dtype)
+    for s in range(0, len(x), at_once):
+        out[s : s + at_once], _ = _forward(params, x[s : s + at_once], keep=False)
     return out
 
 

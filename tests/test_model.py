@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -59,6 +61,17 @@ def test_zero_weights_reconstruct_zero():
     assert np.all(lstm.reconstruct(p, x) == 0)
 
 
+def test_reconstruction_needs_little_memory_however_many_windows():
+    p = lstm.init_params(64, 2, seed=1)
+    x = np.random.default_rng(0).normal(size=(10_000, 5, 2))
+    tracemalloc.start()
+    y = lstm.reconstruct(p, x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 << 20
+    assert np.allclose(y[-3:], [_manual_autoencoder(p, w) for w in x[-3:]])
+
+
 def test_saved_model_scores_on_spark_like_plain_numpy(spark, small_dir):
     params = MD.load_params(read_ae_weights(spark, small_dir))
     rng = np.random.default_rng(5)
