@@ -33,7 +33,7 @@ SCALE = 1_000_000_000
 SHARD_TERMS = 1 << 15
 BROADCAST_BYTES = 128 << 20
 COUNTER_BYTES = 64 << 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SEED = 42  # of Spark's xxhash64
 #: Letters and non-ASCII bytes, lower-cased in A-Z; all others part terms.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -227,8 +227,11 @@ def _recount(texts: DataFrame, shards: list) -> DataFrame:
             cells, n = np.unique((own * len(words) + word)[own >= 0], return_counts=True)
             cuts = np.searchsorted(cells, np.arange(len(names) + 1) * len(words))
             hashes = _hashes(words)
-            for lang, some in groupby(range(len(names)), lambda i: names[i][0]):
-                place = known[lang].find(words, hashes)
+            for lang, numbers in groupby(range(len(names)), lambda i: names[i][0]):
+                some = list(numbers)
+                used = np.unique(cells[cuts[some[0]] : cuts[some[-1] + 1]] % len(words))  # only this language's words
+                place = np.full(len(words), -1)
+                place[used] = known[lang].find(words.take(pa.array(used)), hashes[used])
                 for i in some:
                     if names[i] not in counters:
                         counters[names[i]] = np.zeros(known[lang].firsts[-1], np.int64)
