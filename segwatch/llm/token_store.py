@@ -20,7 +20,7 @@ from segwatch.llm.range_coder import decode, encode
 from segwatch.llm.stage import slices
 from segwatch.llm.tokens import ship_tokenizer, shipped_encoder
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 12 << 20  # coding takes as many steps for a small segment as for a large one
 
 
 def write_tokens(

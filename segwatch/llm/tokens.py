@@ -17,16 +17,29 @@ from tokenizers import Tokenizer
 #: White space beside a space: there, text cannot be cut before the space without changing its ids.
 _LOOSE = r"^ | $|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
-_RUN = 1024  # words encoded in one string
+#: Letters and the sign or line break after them, which no token joins.  Apostrophes stay, as in "it's".
+_HALVES = r"(?s)^(?P<body> ?[0-9A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-&(-/:-@\[-`{-~\n].*)$"
+
+_RUN = 128  # words encoded in one string
+
+
+def _pick(ids: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the given rows of a table one after another, and the number of ids of each."""
+    size = lengths[rows]
+    begins = np.cumsum(lengths) - lengths
+    at = np.repeat((begins[rows] - (np.cumsum(size) - size)).astype(np.int32), size)
+    at += np.arange(len(at), dtype=np.int32)
+    return ids.take(at), size
 
 
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer through a table of known words.
 
     Such a tokenizer never joins a letter and the single space after it, so a
-    text can be cut before each lone space and its pieces encoded apart.  Texts
-    with other white space beside a space are encoded whole.  Strings of
-    special tokens count as ordinary text.
+    text can be cut before each lone space and its pieces encoded apart.  Nor
+    does it join a letter and a sign after it, so "word" and "word," share an
+    entry of the table.  Texts with other white space beside a space
+    are encoded whole, and so are those with special tokens.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000) -> None:
@@ -40,9 +53,18 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.uses = np.zeros(0, np.int64)
+
+    def _keep_used(self) -> None:
+        """Forget the words that never came back; all of them if that frees less than half of the table."""
+        kept = np.flatnonzero(self.uses > 1)
+        if 2 * len(kept) > self.most_words:
+            return self._forget()
+        self.ids, self.lengths = _pick(self.ids, self.lengths, kept)
+        self.known, self.uses = self.known.take(pa.array(kept)), np.ones(len(kept), np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each."""
@@ -62,19 +84,38 @@ class WordEncoder:
                 return ids, np.diff(last, prepend=-1)
         return self._encode(words)
 
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        """Row of each piece in the word table; new pieces are added."""
-        if len(self.known) > self.most_words:
-            self._forget()
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            spaced = [p for p in new if len(p) > 1 and p[0] == " "]
-            others = [p for p in new if len(p) < 2 or p[0] != " "]
-            (ids, lengths), (more, sizes) = self._encode_words(spaced), self._encode(others)
-            self.known.update(zip(chain(spaced, others), range(len(self.known), len(self.known) + len(new))))
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Row of each distinct piece in the word table; new pieces are added."""
+        found = pc.index_in(pieces, self.known)
+        if len(self.known) + found.null_count > self.most_words:
+            self._keep_used()
+            found = pc.index_in(pieces, self.known)
+        rows = pc.fill_null(found, 0).to_numpy().copy()
+        if found.null_count:
+            missing = np.flatnonzero(pc.is_null(found).to_numpy(zero_copy_only=False))
+            new = pieces.take(pa.array(missing))
+            spaced = pc.match_substring_regex(new, "(?s)^ .").to_numpy(zero_copy_only=False)
+            order = np.argsort(~spaced, kind="stable")
+            new = new.take(pa.array(order))
+            words, n = new.to_numpy(zero_copy_only=False).tolist(), int(spaced.sum())
+            (ids, lengths), (more, sizes) = self._encode_words(words[:n]), self._encode(words[n:])
+            rows[missing[order]] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known = pa.concat_arrays([self.known, new])
             self.ids = np.concatenate([self.ids, ids, more])
             self.lengths = np.concatenate([self.lengths, lengths, sizes])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.uses[rows] += 1
+        return rows
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and the number of ids of each; what follows its letters is looked up apart."""
+        halves = pc.extract_regex(words, _HALVES)
+        bodies = pc.coalesce(pc.struct_field(halves, "body"), words)
+        rests = pc.fill_null(pc.struct_field(halves, "rest"), "")
+        pieces = pa.concat_arrays([bodies, rests]).dictionary_encode()
+        rows = self._numbers(pieces.dictionary)[pieces.indices.to_numpy()]
+        ids, sizes = _pick(self.ids, self.lengths, rows.reshape(2, -1).T.ravel())
+        return ids, sizes.reshape(-1, 2).sum(1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each (null: none)."""
@@ -82,22 +123,14 @@ class WordEncoder:
         whole = pc.match_substring_regex(texts, self.loose).to_numpy(zero_copy_only=False)
         cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         starts = cut.offsets.to_numpy()
-        words = cut.flatten()
-        heads = np.zeros(len(words), bool)
-        heads[starts[:-1] - starts[0]] = True
-        coded = words.dictionary_encode()
-        spelled = coded.dictionary.to_pylist()
-        place = coded.indices.to_numpy().astype(np.int64)
+        heads = starts[:-1] - starts[0]
+        coded = cut.flatten().dictionary_encode()
+        words, place = coded.dictionary, coded.indices.to_numpy().copy()
         first_words, first_at = np.unique(place[heads], return_inverse=True)
-        spaced = self._numbers([f" {w}" for w in spelled] + [spelled[i] for i in first_words])
-        rows = spaced[place]
-        rows[heads] = spaced[len(spelled) + first_at]
-        size = self.lengths[rows]
-        begins = np.cumsum(self.lengths) - self.lengths
-        at = np.repeat((begins[rows] - (np.cumsum(size) - size)).astype(np.int32), size)
-        at += np.arange(len(at), dtype=np.int32)
-        ids = self.ids.take(at)
-        lengths = np.add.reduceat(size, starts[:-1] - starts[0]) if len(texts) else np.zeros(0, np.int64)
+        place[heads] = len(words) + first_at
+        spaced = pc.binary_replace_slice(words, 0, 0, " ")
+        ids, size = _pick(*self._word_ids(pa.concat_arrays([spaced, words.take(pa.array(first_words))])), place)
+        lengths = np.add.reduceat(size, heads) if len(texts) else np.zeros(0, np.int64)
         return self._with_whole(texts, whole, ids, lengths) if whole.any() else (ids, lengths)
 
     def _with_whole(
@@ -125,5 +158,9 @@ def ship_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def shipped_encoder(name: str) -> WordEncoder:
-    """The encoder of a shipped tokenizer file, one per Python worker."""
+    """The encoder of a shipped tokenizer file, one per Python worker.
+
+    The tokenizer starts no threads of its own, as Spark runs a worker on every core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _encoder(SparkFiles.get(name))

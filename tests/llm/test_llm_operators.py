@@ -85,6 +85,24 @@ def test_encoder_equals_the_tokenizer():
     assert sizes.tolist() == [len(x) for x in wanted] and ids.tolist() == [i for x in wanted for i in x]
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    encoder = WordEncoder(TOKENIZER)
+    encoder.encode(pa.array(["a river, the river. One river; no river!", "old river: what river?"]))
+    assert sum("river" in str(word) for word in encoder.known) == 1
+
+
+def test_encoder_equals_the_tokenizer_on_random_texts_and_when_its_table_is_full():
+    rng, plain = np.random.default_rng(8), Tokenizer.from_file(TOKENIZER)
+    signs = np.array([*"aabesStTé世7,,..!?;:'\"-\n\t", *" " * 6])
+    encoder = WordEncoder(TOKENIZER, most_words=600)
+    for size in (0, 1, 40, 200, 200, 3):
+        texts = ["".join(rng.choice(signs, n)) for n in rng.integers(0, 60, size)]
+        texts += [" ".join(t.split()) for t in texts]
+        ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+        wanted = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+        assert sizes.tolist() == [len(x) for x in wanted] and ids.tolist() == [i for x in wanted for i in x]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(300)) * 20, [range_coder.MOST_ID, 0] * 9])
 def test_range_coder_round_trip(ids):
     coded = range_coder.encode(np.array(ids, np.uint32))
